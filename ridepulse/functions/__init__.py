@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: cells, time buckets, parsing."""
 
-from ridepulse.functions.geohash import GEOHASH_ALPHABET, geohash, with_geohash
+from ridepulse.functions.cells import GEOHASH_ALPHABET, geohash, with_geohash
 from ridepulse.functions.parsing import (
     clock_hour,
     local_date_hour_to_epoch_ms,

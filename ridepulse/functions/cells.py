@@ -25,12 +25,16 @@ DEFAULT_PRECISION = 6
 def _cell_index(value: Column, half_range: float, bits: int) -> Column:
     """Index of ``value`` among ``2**bits`` equal cells of ``[-half_range, half_range]``.
 
-    A value on an edge belongs to the upper cell, the top edge to the last cell.
+    A value on an edge belongs to the upper cell, the top edge to the last
+    cell. The value is clamped to the range first, so the index is always
+    in range and no arithmetic can overflow; points outside the range are
+    turned into NULL cells by the caller.
     """
     cells = 1 << bits
     width = 2.0 * half_range / cells
-    raw = F.least(F.floor((value + F.lit(half_range)) / F.lit(width)), F.lit(cells - 1))
-    return F.when(value < raw * F.lit(width) - F.lit(half_range), raw - 1).otherwise(raw)
+    v = F.greatest(F.least(value, F.lit(half_range)), F.lit(-half_range))
+    raw = F.least(F.floor((v + F.lit(half_range)) / F.lit(width)), F.lit(cells - 1))
+    return F.when(v < raw * F.lit(width) - F.lit(half_range), raw - 1).otherwise(raw)
 
 
 def _is_valid_point(lat: Column, lon: Column) -> Column:
@@ -75,7 +79,10 @@ def geohash(lat: Column | str, lon: Column | str, precision: int = DEFAULT_PRECI
             term = F.shiftleft(bit(5 * d + k), 4 - k)
             value = term if value is None else value + term
         digits.append(F.substr(alphabet, (value + 1).cast("int"), F.lit(1)))
-    return F.when(_is_valid_point(lat, lon), F.concat(*digits))
+    # The digits are computed on every row, outside any conditional, so that
+    # code generation computes each cell index once and shares it; the empty
+    # suffix is NULL for invalid points, which makes the whole cell NULL.
+    return F.concat(*digits, F.when(_is_valid_point(lat, lon), F.lit("")))
 
 
 def with_geohash(

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions.geohash import geohash
+from ridepulse.functions.cells import geohash
 from ridepulse.operators.trips import TRIP_COLUMNS
 
 BOOKING_KEEP_THRESHOLD = 0.6  # a booking candidate is kept when its draw is above this

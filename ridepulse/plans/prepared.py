@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ridepulse.functions.geohash import geohash
+from ridepulse.functions.cells import geohash
 from ridepulse.operators import derive
 from ridepulse.operators.metrics import dataset_counts as count_tables
 from ridepulse.operators.ordering import sort_by_time

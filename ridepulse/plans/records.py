@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.functions.geohash import geohash
+from ridepulse.functions.cells import geohash
 from ridepulse.functions.timebuckets import bucket_start_ms, record_seconds
 from ridepulse.operators.trips import filter_valid_trips as keep_valid_trips
 from ridepulse.operators.weather import hourly_weather as weather_hours

@@ -9,7 +9,7 @@ closed-form geohash.
 
 from __future__ import annotations
 
-from ridepulse.functions.geohash import GEOHASH_ALPHABET
+from ridepulse.functions.cells import GEOHASH_ALPHABET
 
 # Unquoted NaN is not standard JSON; it is rewritten to this string first.
 _NAN_MARK = "__nan__"

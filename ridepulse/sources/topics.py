@@ -151,4 +151,20 @@ def decode_messages(records: DataFrame, schema: StructType) -> DataFrame:
 
     One row per record, repeated and malformed records included.
     """
-    return records.select("partition", "offset", "timestamp", decode_value("value", schema).alias("data"))
+    text = F.col("value").cast("string")
+    parsed = records.select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema, True)).alias("_parsed"),
+        text.rlike(r"\}\s*$").alias("_closed"),
+    )
+    # Parsing once into its own column keeps one parse per record: the
+    # optimizer does not inline a costly expression that is used many times.
+    single = F.when((F.size("_parsed") == 1) & F.col("_closed"), F.col("_parsed").getItem(0))
+    return parsed.select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.struct(*[single.getField(f.name).alias(f.name) for f in schema.fields]).alias("data"),
+    )

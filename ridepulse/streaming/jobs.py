@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridepulse.functions.geohash import geohash
+from ridepulse.functions.cells import geohash
 from ridepulse.functions.timebuckets import record_seconds
 from ridepulse.operators.metrics import HOUR_MS, congestion, surge
 from ridepulse.operators.trips import filter_valid_trips, flatten_trips

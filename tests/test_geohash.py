@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ridepulse.functions.geohash import GEOHASH_ALPHABET, geohash
+from ridepulse.functions.cells import GEOHASH_ALPHABET, geohash
 
 
 def bisect_geohash(lat: float, lon: float, precision: int = 6) -> str:

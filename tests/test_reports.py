@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ridepulse.functions.geohash import geohash
+from ridepulse.functions.cells import geohash
 from ridepulse.functions.timebuckets import record_seconds
 from ridepulse.operators.matching import match_requests_to_drivers
 from ridepulse.operators.metrics import congestion, surge
