@@ -48,22 +48,7 @@ def _is_valid_point(lat: Column, lon: Column) -> Column:
     )
 
 
-def geohash(lat: Column | str, lon: Column | str, precision: int = DEFAULT_PRECISION) -> Column:
-    """Geohash cell of ``(lat, lon)`` as a lower-case string of ``precision`` digits.
-
-    NULL when either coordinate is NULL or NaN, or the point is outside
-    latitude [-90, 90] or longitude [-180, 180].
-    """
-    if not 1 <= precision <= 12:
-        raise ValueError("geohash precision must be between 1 and 12")
-    lat = F.col(lat) if isinstance(lat, str) else lat
-    lon = F.col(lon) if isinstance(lon, str) else lon
-    total_bits = 5 * precision
-    lon_bits = (total_bits + 1) // 2
-    lat_bits = total_bits // 2
-    lon_idx = _cell_index(lon.cast("double"), 180.0, lon_bits)
-    lat_idx = _cell_index(lat.cast("double"), 90.0, lat_bits)
-
+def _digits(lat_idx: Column, lon_idx: Column, lat_bits: int, lon_bits: int, precision: int) -> list[Column]:
     def bit(position: int) -> Column:
         # Even positions carry longitude bits, odd positions latitude bits,
         # each from the most significant down.
@@ -79,9 +64,33 @@ def geohash(lat: Column | str, lon: Column | str, precision: int = DEFAULT_PRECI
             term = F.shiftleft(bit(5 * d + k), 4 - k)
             value = term if value is None else value + term
         digits.append(F.substr(alphabet, (value + 1).cast("int"), F.lit(1)))
+    return digits
+
+
+def _bits(precision: int) -> tuple[int, int]:
+    if not 1 <= precision <= 12:
+        raise ValueError("geohash precision must be between 1 and 12")
+    total_bits = 5 * precision
+    return total_bits // 2, (total_bits + 1) // 2
+
+
+def geohash(lat: Column | str, lon: Column | str, precision: int = DEFAULT_PRECISION) -> Column:
+    """Geohash cell of ``(lat, lon)`` as a lower-case string of ``precision`` digits.
+
+    NULL when either coordinate is NULL or NaN, or the point is outside
+    latitude [-90, 90] or longitude [-180, 180]. As one expression it suits
+    small projections; :func:`with_geohash` computes the same cell more
+    cheaply on large tables.
+    """
+    lat_bits, lon_bits = _bits(precision)
+    lat = F.col(lat) if isinstance(lat, str) else lat
+    lon = F.col(lon) if isinstance(lon, str) else lon
+    lon_idx = _cell_index(lon.cast("double"), 180.0, lon_bits)
+    lat_idx = _cell_index(lat.cast("double"), 90.0, lat_bits)
     # The digits are computed on every row, outside any conditional, so that
-    # code generation computes each cell index once and shares it; the empty
-    # suffix is NULL for invalid points, which makes the whole cell NULL.
+    # code generation can share each cell index; the empty suffix is NULL for
+    # invalid points, which makes the whole cell NULL.
+    digits = _digits(lat_idx, lon_idx, lat_bits, lon_bits, precision)
     return F.concat(*digits, F.when(_is_valid_point(lat, lon), F.lit("")))
 
 
@@ -92,5 +101,27 @@ def with_geohash(
     out: str,
     precision: int = DEFAULT_PRECISION,
 ) -> DataFrame:
-    """Tag every row of a table or stream with the geohash cell of its point."""
-    return df.withColumn(out, geohash(lat, lon, precision))
+    """Tag every row of a table or stream with the geohash cell of its point.
+
+    The two cell indices are computed once per row and handed on by a
+    one-row generator. The optimizer does not push filters below a
+    generator, so a later filter on the cell (such as the NULL-key filter a
+    join adds) re-evaluates only cheap bit arithmetic on the two indices,
+    never the floating-point part; the generated code stays small enough for
+    the JIT compiler.
+    """
+    lat_bits, lon_bits = _bits(precision)
+    lat = (F.col(lat) if isinstance(lat, str) else lat).cast("double")
+    lon = (F.col(lon) if isinstance(lon, str) else lon).cast("double")
+    valid = F.when(_is_valid_point(lat, lon), F.lit(True))
+    indices = F.array(
+        F.struct(
+            _cell_index(lat, 90.0, lat_bits).alias("_lat_idx"),
+            _cell_index(lon, 180.0, lon_bits).alias("_lon_idx"),
+            valid.alias("_valid"),
+        )
+    )
+    staged = df.select("*", F.inline(indices))
+    digits = _digits(F.col("_lat_idx"), F.col("_lon_idx"), lat_bits, lon_bits, precision)
+    cell = F.concat(*digits, F.when(F.col("_valid"), F.lit("")))
+    return staged.withColumn(out, cell).drop("_lat_idx", "_lon_idx", "_valid")

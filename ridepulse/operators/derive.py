@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions.cells import geohash
+from ridepulse.functions.cells import with_geohash
 from ridepulse.operators.trips import TRIP_COLUMNS
 
 BOOKING_KEEP_THRESHOLD = 0.6  # a booking candidate is kept when its draw is above this
@@ -101,15 +101,14 @@ def _candidates(
         )
         for time_col, place in branches
     ]
-    exploded = trips.select(*keep, F.posexplode(F.array(*items)).alias("branch", "_c"))
-    return exploded.select(
+    exploded = trips.select(*keep, F.posexplode(F.array(*items)).alias("branch", "_c")).select(
         *keep,
         "branch",
         F.col("_c").getField(time_name).alias(time_name),
         F.col("_c").getField(lat).alias(lat),
         F.col("_c").getField(lon).alias(lon),
-        geohash(F.col("_c").getField(lat), F.col("_c").getField(lon)).alias(f"{prefix}_geohash"),
     )
+    return with_geohash(exploded, lat, lon, f"{prefix}_geohash")
 
 
 def booking_candidates(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

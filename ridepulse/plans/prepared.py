@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ridepulse.functions.cells import geohash
+from ridepulse.functions.cells import with_geohash
 from ridepulse.operators import derive
 from ridepulse.operators.metrics import dataset_counts as count_tables
 from ridepulse.operators.ordering import sort_by_time
@@ -53,15 +53,11 @@ def valid_trips_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_pickup_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed raw trips with the geohash cells of both ends."""
-    t = tables.typed_trips(spark, tables_dir)
-    return t.select(
-        "pickup_latitude",
-        "pickup_longitude",
-        "dropoff_latitude",
-        "dropoff_longitude",
-        geohash("pickup_latitude", "pickup_longitude").alias("pickup_geohash"),
-        geohash("dropoff_latitude", "dropoff_longitude").alias("dropoff_geohash"),
+    t = tables.typed_trips(spark, tables_dir).select(
+        "pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"
     )
+    t = with_geohash(t, "pickup_latitude", "pickup_longitude", "pickup_geohash")
+    return with_geohash(t, "dropoff_latitude", "dropoff_longitude", "dropoff_geohash")
 
 
 def sort_trips_by_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:

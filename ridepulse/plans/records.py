@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.functions.cells import geohash
+from ridepulse.functions.cells import with_geohash
 from ridepulse.functions.timebuckets import bucket_start_ms, record_seconds
 from ridepulse.operators.trips import filter_valid_trips as keep_valid_trips
 from ridepulse.operators.weather import hourly_weather as weather_hours
@@ -54,14 +54,14 @@ def decode_weather_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flattened_surge_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = tables.decoded(spark, tables_dir, tables.SURGE_TOPIC)
+    d = tables.decoded_fields(spark, tables_dir, tables.SURGE_TOPIC)
     return d.select(
         "partition",
         "offset",
         "timestamp",
-        F.col("data.BOOKING_GEOHASH").alias("geohash"),
-        F.col("data.BOOKING_ID").alias("booking_id"),
-        F.col("data.DRIVER_ID").alias("driver_id"),
+        F.col("BOOKING_GEOHASH").alias("geohash"),
+        F.col("BOOKING_ID").alias("booking_id"),
+        F.col("DRIVER_ID").alias("driver_id"),
     )
 
 
@@ -77,32 +77,20 @@ def filter_valid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_dropoff_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip record with the geohash cell of its drop-off point."""
-    d = tables.decoded(spark, tables_dir, tables.TRIP_TOPIC)
-    return d.select(
-        "partition",
-        "offset",
-        geohash(F.col("data.dropoff_latitude"), F.col("data.dropoff_longitude")).alias("dropoff_geohash"),
-    )
+    d = tables.decoded_fields(spark, tables_dir, tables.TRIP_TOPIC)
+    return with_geohash(d, "dropoff_latitude", "dropoff_longitude", "dropoff_geohash").select("partition", "offset", "dropoff_geohash")
 
 
 def booking_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every booking request record with the geohash cell of its booking point."""
-    d = tables.decoded(spark, tables_dir, tables.BOOKING_TOPIC)
-    return d.select(
-        "partition",
-        "offset",
-        geohash(F.col("data.booking_latitude"), F.col("data.booking_longitude")).alias("booking_geohash"),
-    )
+    d = tables.decoded_fields(spark, tables_dir, tables.BOOKING_TOPIC)
+    return with_geohash(d, "booking_latitude", "booking_longitude", "booking_geohash").select("partition", "offset", "booking_geohash")
 
 
 def ping_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every driver ping record with the geohash cell of its driver point."""
-    d = tables.decoded(spark, tables_dir, tables.PING_TOPIC)
-    return d.select(
-        "partition",
-        "offset",
-        geohash(F.col("data.driver_latitude"), F.col("data.driver_longitude")).alias("driver_geohash"),
-    )
+    d = tables.decoded_fields(spark, tables_dir, tables.PING_TOPIC)
+    return with_geohash(d, "driver_latitude", "driver_longitude", "driver_geohash").select("partition", "offset", "driver_geohash")
 
 
 def _time_buckets(records: DataFrame, width: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.functions.cells import geohash
+from ridepulse.functions.cells import with_geohash
 from ridepulse.functions.timebuckets import epoch_ms_seconds, record_seconds
 from ridepulse.operators import derive
 from ridepulse.operators.matching import match_by_epoch_ms
@@ -28,7 +28,7 @@ DEFAULT_SEED = 20160101
 
 def _valid_trip_messages_with_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = filter_valid_trips(tables.trip_messages(spark, tables_dir))
-    return trips.withColumn("dropoff_geohash", geohash("dropoff_latitude", "dropoff_longitude"))
+    return with_geohash(trips, "dropoff_latitude", "dropoff_longitude", "dropoff_geohash")
 
 
 def congestion_by_record_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def congestion_by_dropoff_time(spark: SparkSession, tables_dir: str) -> DataFram
 def congestion_from_trip_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Congestion straight from raw trip CSV rows: type, validate, cell the drop-off, bucket by drop-off time."""
     trips = filter_valid_trips(tables.typed_trips(spark, tables_dir))
-    trips = trips.withColumn("dropoff_geohash", geohash("dropoff_latitude", "dropoff_longitude"))
+    trips = with_geohash(trips, "dropoff_latitude", "dropoff_longitude", "dropoff_geohash")
     return congestion(trips, epoch_ms_seconds("dropoff_epoch"), CONGESTION_SECONDS)
 
 
@@ -60,20 +60,16 @@ def surge_by_record_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = tables.decoded(spark, tables_dir, tables.BOOKING_TOPIC)
-    return d.select(
-        "timestamp",
-        F.col("data.booking_id").alias("booking_id"),
-        geohash(F.col("data.booking_latitude"), F.col("data.booking_longitude")).alias("booking_geohash"),
+    d = tables.decoded_fields(spark, tables_dir, tables.BOOKING_TOPIC)
+    return with_geohash(d, "booking_latitude", "booking_longitude", "booking_geohash").select(
+        "timestamp", "booking_id", "booking_geohash"
     )
 
 
 def _pings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = tables.decoded(spark, tables_dir, tables.PING_TOPIC)
-    return d.select(
-        "timestamp",
-        F.col("data.driver_id").alias("driver_id"),
-        geohash(F.col("data.driver_latitude"), F.col("data.driver_longitude")).alias("driver_geohash"),
+    d = tables.decoded_fields(spark, tables_dir, tables.PING_TOPIC)
+    return with_geohash(d, "driver_latitude", "driver_longitude", "driver_geohash").select(
+        "timestamp", "driver_id", "driver_geohash"
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.operators.trips import flatten_trips, normalize_trips
+from ridepulse.operators.trips import TRIP_COLUMNS, normalize_trips
 from ridepulse.operators.weather import normalize_weather
 from ridepulse.sources.schemas import (
     BOOKING_REQUEST_SCHEMA,
@@ -21,7 +21,7 @@ from ridepulse.sources.schemas import (
     WEATHER_CSV_COLUMNS,
     WEATHER_SCHEMA,
 )
-from ridepulse.sources.topics import TopicSource, decode_messages, read_topic
+from ridepulse.sources.topics import TopicSource, decode_fields, decode_messages, read_topic
 
 TRIP_TOPIC = "trip_topic"
 BOOKING_TOPIC = "booking_topic"
@@ -75,6 +75,12 @@ def decoded(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return decode_messages(topic_records(spark, tables_dir, name), PAYLOADS[name])
 
 
+def decoded_fields(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A topic table's records with their payload decoded into flat columns."""
+    return decode_fields(topic_records(spark, tables_dir, name), PAYLOADS[name])
+
+
 def trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip records with their payload flattened."""
-    return flatten_trips(decoded(spark, tables_dir, TRIP_TOPIC))
+    flat = decoded_fields(spark, tables_dir, TRIP_TOPIC)
+    return flat.select("partition", "offset", "timestamp", *TRIP_COLUMNS)

@@ -146,25 +146,33 @@ def decode_value(value: Column | str, schema: StructType) -> Column:
     return F.struct(*[single.getField(f.name).alias(f.name) for f in schema.fields])
 
 
-def decode_messages(records: DataFrame, schema: StructType) -> DataFrame:
-    """Topic records as ``partition, offset, timestamp, data`` with ``data`` decoded by ``schema``.
+def decode_fields(
+    records: DataFrame, schema: StructType, keep: tuple[str, ...] = ("partition", "offset", "timestamp")
+) -> DataFrame:
+    """Topic records with their payload decoded into flat columns: ``keep`` plus one column per schema field.
 
-    One row per record, repeated and malformed records included.
+    Decoding rules are those of :func:`decode_value`. The JSON text is parsed
+    once per record, and the fields come out of a generator (``inline_outer``
+    over a one-element array), so filters on payload fields stay above the
+    parse instead of being pushed below it with a second copy of the parse.
     """
     text = F.col("value").cast("string")
-    parsed = records.select(
-        "partition",
-        "offset",
-        "timestamp",
+    staged = records.select(
+        *keep,
         F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema, True)).alias("_parsed"),
         text.rlike(r"\}\s*$").alias("_closed"),
     )
-    # Parsing once into its own column keeps one parse per record: the
-    # optimizer does not inline a costly expression that is used many times.
-    single = F.when((F.size("_parsed") == 1) & F.col("_closed"), F.col("_parsed").getItem(0))
-    return parsed.select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.struct(*[single.getField(f.name).alias(f.name) for f in schema.fields]).alias("data"),
+    empty = F.array(F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
+    single = F.when((F.size("_parsed") == 1) & F.col("_closed"), F.col("_parsed")).otherwise(empty)
+    return staged.select(*keep, F.inline_outer(single))
+
+
+def decode_messages(records: DataFrame, schema: StructType) -> DataFrame:
+    """Topic records as ``partition, offset, timestamp, data`` with ``data`` decoded by ``schema``.
+
+    One row per record, repeated and malformed records included.
+    """
+    flat = decode_fields(records, schema)
+    return flat.select(
+        "partition", "offset", "timestamp", F.struct(*[F.col(f.name) for f in schema.fields]).alias("data")
     )

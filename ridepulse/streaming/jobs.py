@@ -27,10 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridepulse.functions.cells import geohash
+from ridepulse.functions.cells import with_geohash
 from ridepulse.functions.timebuckets import record_seconds
 from ridepulse.operators.metrics import HOUR_MS, congestion, surge
-from ridepulse.operators.trips import filter_valid_trips, flatten_trips
+from ridepulse.operators.trips import TRIP_COLUMNS, filter_valid_trips
 from ridepulse.operators.weather import hourly_weather
 from ridepulse.sinks.keyed import Target, upsert_table, write_index
 from ridepulse.sources.schemas import (
@@ -40,7 +40,7 @@ from ridepulse.sources.schemas import (
     TRIP_SCHEMA,
     WEATHER_SCHEMA,
 )
-from ridepulse.sources.topics import decode_messages
+from ridepulse.sources.topics import decode_fields, decode_messages
 from ridepulse.streaming.batches import BatchSink, with_lateness, write_batches
 
 CONGESTION_SECONDS = 5
@@ -71,8 +71,9 @@ def _window_end_ms(window: Column) -> Column:
 
 def valid_trip_stream(records: DataFrame, delay: str = LATENESS) -> DataFrame:
     """Decoded trip records with a lateness bound, valid trips only, tagged with their drop-off cell."""
-    trips = with_lateness(flatten_trips(decode_messages(records, TRIP_SCHEMA)), "timestamp", delay)
-    return filter_valid_trips(trips).withColumn("dropoff_geohash", geohash("dropoff_latitude", "dropoff_longitude"))
+    flat = decode_fields(records, TRIP_SCHEMA).select("partition", "offset", "timestamp", *TRIP_COLUMNS)
+    trips = with_lateness(flat, "timestamp", delay)
+    return with_geohash(filter_valid_trips(trips), "dropoff_latitude", "dropoff_longitude", "dropoff_geohash")
 
 
 def congestion_windows(records: DataFrame, delay: str = LATENESS, width: int = CONGESTION_SECONDS) -> DataFrame:
@@ -93,12 +94,12 @@ def congestion_windows(records: DataFrame, delay: str = LATENESS, width: int = C
 
 def surge_pair_stream(records: DataFrame) -> DataFrame:
     """Decoded surge records as ``timestamp, geohash, booking_id, driver_id``."""
-    d = decode_messages(records, SURGE_PAIR_SCHEMA)
+    d = decode_fields(records, SURGE_PAIR_SCHEMA)
     return d.select(
         "timestamp",
-        F.col("data.BOOKING_GEOHASH").alias("geohash"),
-        F.col("data.BOOKING_ID").alias("booking_id"),
-        F.col("data.DRIVER_ID").alias("driver_id"),
+        F.col("BOOKING_GEOHASH").alias("geohash"),
+        F.col("BOOKING_ID").alias("booking_id"),
+        F.col("DRIVER_ID").alias("driver_id"),
     )
 
 
@@ -159,18 +160,14 @@ def matched_pair_stream(
     ``driver_id``.
     """
     width_us = within_seconds * 1_000_000
-    r = decode_messages(booking_records, BOOKING_REQUEST_SCHEMA).select(
-        F.col("timestamp").alias("r_ts"),
-        geohash(F.col("data.booking_latitude"), F.col("data.booking_longitude")).alias("r_cell"),
-        F.col("data.booking_id").alias("booking_id"),
-    )
+    r = with_geohash(
+        decode_fields(booking_records, BOOKING_REQUEST_SCHEMA), "booking_latitude", "booking_longitude", "r_cell"
+    ).select(F.col("timestamp").alias("r_ts"), "r_cell", "booking_id")
     r = with_lateness(r, "r_ts", delay).filter(F.col("r_cell").isNotNull())
     r = r.withColumn("r_bin", _floor_div(F.unix_micros("r_ts"), width_us))
-    p = decode_messages(ping_records, DRIVER_PING_SCHEMA).select(
-        F.col("timestamp").alias("p_ts"),
-        geohash(F.col("data.driver_latitude"), F.col("data.driver_longitude")).alias("p_cell"),
-        F.col("data.driver_id").alias("driver_id"),
-    )
+    p = with_geohash(
+        decode_fields(ping_records, DRIVER_PING_SCHEMA), "driver_latitude", "driver_longitude", "p_cell"
+    ).select(F.col("timestamp").alias("p_ts"), "p_cell", "driver_id")
     p = with_lateness(p, "p_ts", delay).filter(F.col("p_cell").isNotNull())
     p_bin = _floor_div(F.unix_micros("p_ts"), width_us)
     p = p.withColumn("p_bin", F.explode(F.array(p_bin, p_bin + F.lit(1))))
