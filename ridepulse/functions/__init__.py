@@ -1,6 +1,7 @@
 """Column expressions shared by the operators: cells, time buckets, parsing."""
 
 from ridepulse.functions.cells import GEOHASH_ALPHABET, geohash, with_geohash
+from ridepulse.functions.staging import select_once
 from ridepulse.functions.parsing import (
     clock_hour,
     local_date_hour_to_epoch_ms,
@@ -25,6 +26,7 @@ __all__ = [
     "local_date_hour_to_epoch_ms",
     "local_datetime_to_epoch_ms",
     "record_seconds",
+    "select_once",
     "text_to_double",
     "with_geohash",
     "with_time_bucket",

@@ -48,19 +48,21 @@ def local_datetime_to_epoch_ms(text: Column | str, tz: str = "UTC") -> Column:
 
     Only that exact shape with two-digit fields parses; anything else,
     including surrounding spaces, a one-digit hour, a ``T`` separator or an
-    impossible date, gives NULL.
+    impossible date, gives NULL. The text is split once and every part is
+    read from that split; the shape test only turns the result into NULL, so
+    no part of the work sits in a conditional branch and code generation can
+    share it.
     """
     t = _col(text)
+    parts = F.split(t, "[- :]", 6)
+
+    def part(i: int) -> Column:
+        return F.get(parts, F.lit(i)).try_cast("int")
+
     ts = F.try_make_timestamp(
-        _group(t, _DATETIME, 1),
-        _group(t, _DATETIME, 2),
-        _group(t, _DATETIME, 3),
-        _group(t, _DATETIME, 4),
-        _group(t, _DATETIME, 5),
-        _group(t, _DATETIME, 6).cast("decimal(16,6)"),
-        F.lit(tz),
+        part(0), part(1), part(2), part(3), part(4), part(5).cast("decimal(16,6)"), F.lit(tz)
     )
-    return F.when(t.rlike(_DATETIME), F.unix_millis(ts))
+    return F.unix_millis(ts) + F.when(t.rlike(_DATETIME), F.lit(0))
 
 
 def clock_hour(text: Column | str) -> Column:

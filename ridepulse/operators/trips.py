@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions.parsing import local_datetime_to_epoch_ms, text_to_double
+from ridepulse.functions.staging import select_once
 
 TRIP_COLUMNS = [
     "pickup_epoch",
@@ -30,11 +31,12 @@ def normalize_trips(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     coordinates and three amounts become doubles. Text that does not parse
     gives NULL. Other columns are dropped.
     """
-    return raw.select(
+    typed = [
         local_datetime_to_epoch_ms(F.col("tpep_pickup_datetime"), tz).alias("pickup_epoch"),
         local_datetime_to_epoch_ms(F.col("tpep_dropoff_datetime"), tz).alias("dropoff_epoch"),
         *[text_to_double(F.col(c)).alias(c) for c in TRIP_MEASURES],
-    )
+    ]
+    return select_once(raw, [], typed)
 
 
 def flatten_trips(decoded: DataFrame) -> DataFrame:

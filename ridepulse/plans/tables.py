@@ -39,6 +39,22 @@ PAYLOADS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer tasks than that.
+
+    A large input already has at least as many splits as there are cores and
+    is returned as it is, without a shuffle. A small table stored as one
+    Parquet row group scans in a single task; the per-record work that
+    follows (JSON decoding, text parsing, geohashing) is then spread over all
+    cores by a round-robin repartition, which Spark makes repeatable on retry
+    by sorting each partition before distributing it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -49,7 +65,7 @@ def topic_source(tables_dir: str, name: str) -> TopicSource:
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trip CSV rows, the columns the jobs use."""
-    return spark.read.parquet(table_path(tables_dir, "trip_csv")).select(*TRIP_CSV_COLUMNS)
+    return spread(spark.read.parquet(table_path(tables_dir, "trip_csv")).select(*TRIP_CSV_COLUMNS))
 
 
 def raw_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +83,7 @@ def typed_weather(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Data
 
 def topic_records(spark: SparkSession, tables_dir: str, name: str, *, check_offsets: bool = False) -> DataFrame:
     """All records of a topic table (``partition, offset, timestamp, key, value``)."""
-    return read_topic(spark, topic_source(tables_dir, name), fail_on_data_loss=check_offsets)
+    return spread(read_topic(spark, topic_source(tables_dir, name), fail_on_data_loss=check_offsets))
 
 
 def decoded(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
