@@ -25,6 +25,14 @@ DEFAULT_SEED = prepared.DEFAULT_SEED
 CONGESTION_KEY = ["reporting_ts", "dropoff_geohash"]
 SURGE_KEY = ["reporting_ts", "geohash"]
 RECORD_KEY = ["partition", "offset"]
+EXPORTED_PING_COLUMNS = [
+    "driver_id",
+    "driver_last_ping",
+    "driver_latitude",
+    "driver_longitude",
+    "driver_geohash",
+    "driver_available",
+]
 
 
 def _export(spark: SparkSession, df: DataFrame, name: str, time_col: str, single_file: bool) -> DataFrame:
@@ -57,7 +65,7 @@ def write_driver_pings_json(
     spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, single_file: bool = False
 ) -> DataFrame:
     """Export derived driver pings as time-sorted JSON lines and read the folder back."""
-    pings = prepared.driver_pings(spark, tables_dir, seed)
+    pings = prepared.driver_pings(spark, tables_dir, seed).select(*EXPORTED_PING_COLUMNS)
     return _export(spark, pings, "driver-ping", "driver_last_ping", single_file)
 
 

@@ -10,10 +10,10 @@ from ridepulse.streaming import jobs
 from tests.helpers import records as make_records
 
 
-def _one_file_per_trigger(spark, folder, payloads):
+def _one_file_per_trigger(spark, folder, payloads, first=0):
     """Write each (seconds, payload) record as its own file, with increasing modification times."""
     os.makedirs(folder, exist_ok=True)
-    for i, item in enumerate(payloads):
+    for i, item in enumerate(payloads, start=first):
         path = os.path.join(folder, f"f{i:03d}")
         make_records(spark, [item]).coalesce(1).write.parquet(path)
         for name in os.listdir(path):
@@ -72,10 +72,7 @@ def test_restart_resumes_without_double_counting(spark, scratch):
 
     run()
     # Two more triggers arrive after a stop: one in the open bucket, one far later that closes it.
-    more = os.path.join(folder, "late")
-    _one_file_per_trigger(spark, more, [(102, trip), (500, trip)])
-    for name in os.listdir(more):
-        os.rename(os.path.join(more, name), os.path.join(folder, f"g{name}"))
+    _one_file_per_trigger(spark, folder, [(102, trip), (500, trip)], first=2)
     run()
     run()
     rows = read_latest(spark, table, jobs.CONGESTION_KEY, streams.CONGESTION_ROW).collect()
