@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import packing, quality, resharding, top_inner_products
+from ridepulse.llm import decontamination, line_dedup, ngram_join, packing, quality, resharding, top_inner_products
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     cut = packing.pieces(table(spark, tables_dir, "documents"), "doc_id", vocabulary, capacity=1024, end=2).checkpoint()
     return packing.pack(cut, ["doc_id", "piece"], capacity=1024).withColumn("length", F.col("length").cast("long"))
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat benchmark passages; contaminated from a twentieth of its words on."""
+    found = decontamination.contamination(table(spark, tables_dir, "documents"), "doc_id", table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to nine tenths."""
+    return ngram_join.near_duplicates(table(spark, tables_dir, "documents"), "doc_id", words=3, percent=90)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the numbers of the lines that repeat an earlier line of the corpus."""
+    documents = table(spark, tables_dir, "documents")
+    lines = documents.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))
+    return lines.join(line_dedup.repeated_lines(documents, "doc_id"), "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
