@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import decontamination, line_dedup, ngram_join, packing, quality, resharding, top_inner_products
+from ridepulse.llm import decontamination, line_dedup, ngram_join, packing, quality, resharding, suffix_dedup, top_inner_products
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,10 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents")
     lines = documents.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))
     return lines.join(line_dedup.repeated_lines(documents, "doc_id"), "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 400 bytes or more that occur more than once."""
+    documents = table(spark, tables_dir, "documents")
+    left = suffix_dedup.removal(documents, "doc_id", suffix_dedup.repeated_spans(documents, "doc_id", length=400))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
