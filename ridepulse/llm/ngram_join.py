@@ -161,7 +161,12 @@ def near_duplicates(documents: DataFrame, key: str, words: int, percent: int) ->
     pairs = few.join(other, "signature").filter(near_size).select("code", "code_b").distinct()
     cells = found.groupBy("code").agg(F.min("cells").alias("cells"))
     bounded = pairs.join(cells, "code").join(cells.select(F.col("code").alias("code_b"), F.col("cells").alias("cells_b")), "code_b")
-    possible = bounded.filter(F.pandas_udf(lambda a, b: may_link(a, b, percent), "boolean", F.PandasUDFType.SCALAR)("cells", "cells_b")).select("code", "code_b")
+
+    @F.pandas_udf("boolean")
+    def enough(a: pd.Series, b: pd.Series) -> pd.Series:
+        return may_link(a, b, percent)
+
+    possible = bounded.filter(enough("cells", "cells_b")).select("code", "code_b")
     hubs = shared.filter(F.col("sharing") > SMALL).select("code", F.col("hub.code").alias("code_b"))
     groups = components(possible.union(hubs).toDF("a", "b"))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import decontamination, line_dedup, ngram_join, packing, quality, resharding, suffix_dedup, top_inner_products
+from ridepulse.llm import decontamination, line_dedup, ngram_join, packing, quality, recurrent_lm, resharding, suffix_dedup, top_inner_products
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,13 +45,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= good).cast("int").alias("predicted"))
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as token sequences of at most 1024, each document ended by id 2."""
+def packed(documents: DataFrame) -> DataFrame:
+    """Documents as token sequences of at most 1024, each document ended by id 2."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    cut = packing.pieces(table(spark, tables_dir, "documents"), "doc_id", vocabulary, capacity=1024, end=2).checkpoint()
+    cut = packing.pieces(documents, "doc_id", vocabulary, capacity=1024, end=2).checkpoint()
     return packing.pack(cut, ["doc_id", "piece"], capacity=1024).withColumn("length", F.col("length").cast("long"))
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, packed."""
+    return packed(table(spark, tables_dir, "documents"))
+
+
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that repeat benchmark passages; contaminated from a twentieth of its words on."""
     found = decontamination.contamination(table(spark, tables_dir, "documents"), "doc_id", table(spark, tables_dir, "benchmark"))
@@ -82,3 +87,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents")
     left = suffix_dedup.removal(documents, "doc_id", suffix_dedup.repeated_spans(documents, "doc_id", length=400))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document by a recurrent model learned from six sevenths of them."""
+    held_out = remainder(7) == 2
+    scored = recurrent_lm.score_documents(table(spark, tables_dir, "documents"), "doc_id", training=~held_out)
+    return scored.withColumn("held_out", held_out)
