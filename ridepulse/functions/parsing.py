@@ -17,9 +17,9 @@ _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Special floating-point words that SQL casts accept, in any case.
 _SPECIAL = r"(?i)^\s*[+-]?(nan|inf|infinity)\s*$"
 # yyyy-MM-dd HH:mm:ss with two-digit fields and nothing around it.
-_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 # yyyy-MM-dd with nothing around it.
-_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # An optionally signed whole number with nothing around it.
 _INTEGER = r"^[+-]?[0-9]{1,9}$"
 

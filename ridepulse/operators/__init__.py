@@ -12,7 +12,7 @@ from ridepulse.operators.derive import (
     sampled_ping_candidates,
     uniform_draw,
 )
-from ridepulse.operators.matching import match_by_epoch_ms, match_requests_to_drivers
+from ridepulse.operators.matching import match_by_epoch_ms, match_requests_to_drivers, matched_events
 from ridepulse.operators.metrics import congestion, dataset_counts, surge
 from ridepulse.operators.ordering import sort_by_time
 from ridepulse.operators.trips import TRIP_COLUMNS, filter_valid_trips, flatten_trips, is_valid_trip, normalize_trips
@@ -31,6 +31,7 @@ __all__ = [
     "is_valid_trip",
     "match_by_epoch_ms",
     "match_requests_to_drivers",
+    "matched_events",
     "normalize_trips",
     "normalize_weather",
     "number_copies",

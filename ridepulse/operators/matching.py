@@ -104,3 +104,34 @@ def match_by_epoch_ms(
         "inner",
     )
     return joined.select("booking_time_epoch", F.col("r_cell").alias("geohash"), "booking_id", "driver_id")
+
+
+def matched_events(requests: DataFrame, pings: DataFrame, within: int, per_second: int) -> DataFrame:
+    """Requests and pings that have a match, without building the pairs.
+
+    ``requests`` holds ``t, geohash, booking_id`` and ``pings`` ``t, geohash,
+    driver_id``, with whole-number times of ``per_second`` units; they match as
+    in the interval join. Each side meets only the first and last time of the
+    other per cell and bin, so the work follows the number of rows. Returns
+    ``seconds, geohash, booking_id, driver_id``: a request at its own time, a
+    ping once for each bin of requests that it matches, at the bin's start.
+    """
+    bin_of = _floor_div(F.col("t"), within)
+    r, p = (side.filter("t is not null and geohash is not null").withColumn("bin", bin_of) for side in (requests, pings))
+    ends = F.min("t").alias("first"), F.max("t").alias("last")
+    nothing = F.lit(None).cast("long")
+    here = F.struct("bin", F.col("first").alias("from"), nothing.alias("until"))
+    after = F.struct((F.col("bin") + 1).alias("bin"), nothing.alias("from"), F.col("last").alias("until"))
+    sent = p.groupBy("geohash", "bin").agg(*ends).select("geohash", F.inline(F.array(here, after)))
+    sent = sent.groupBy("geohash", "bin").agg(F.min("from").alias("from"), F.max("until").alias("until"))
+    served = r.join(sent, ["geohash", "bin"]).filter("from <= t or until >= t - " + str(within))
+
+    asked = r.groupBy("geohash", "bin").agg(*ends)
+    near = p.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("bin", F.col("bin") + F.col("later"))
+    useful = near.join(asked, ["geohash", "bin"]).filter(
+        F.when(F.col("later") == 0, F.col("last") >= F.col("t")).otherwise(F.col("first") <= F.col("t") + within)
+    )
+    seconds = _floor_div(F.col("t"), per_second).alias("seconds")
+    return served.select(seconds, "geohash", "booking_id", F.lit(None).cast("string").alias("driver_id")).unionByName(
+        useful.select(_floor_div(F.col("bin") * within, per_second).alias("seconds"), "geohash", F.lit(None).cast("string").alias("booking_id"), "driver_id")
+    )

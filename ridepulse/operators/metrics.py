@@ -19,6 +19,12 @@ from ridepulse.functions.timebuckets import bucket_end_ms
 HOUR_MS = 3_600_000.0
 
 
+def driving_hours() -> Column:
+    """Hours from pickup to drop-off, summed over a group; decimals hold any sum of epochs."""
+    dropoff, pickup = (F.col(c).cast("decimal(20,0)") for c in ("dropoff_epoch", "pickup_epoch"))
+    return F.sum(dropoff - pickup).cast("double") / F.lit(HOUR_MS)
+
+
 def congestion(trips: DataFrame, seconds: Column, width: int = 5, cell_col: str = "dropoff_geohash") -> DataFrame:
     """Distance and driving hours per bucket end and drop-off cell.
 
@@ -28,13 +34,12 @@ def congestion(trips: DataFrame, seconds: Column, width: int = 5, cell_col: str
     summing. The NULL cell is a group of its own; repeated rows count each
     time.
     """
-    duration_ms = F.try_subtract(F.col("dropoff_epoch"), F.col("pickup_epoch"))
     return trips.groupBy(
         bucket_end_ms(seconds, width).alias("reporting_ts"),
         F.col(cell_col).alias("dropoff_geohash"),
     ).agg(
         F.sum("trip_distance").alias("total_distance"),
-        (F.try_sum(duration_ms) / F.lit(HOUR_MS)).alias("total_duration"),
+        driving_hours().alias("total_duration"),
     )
 
 

@@ -10,19 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def sort_by_time(df: DataFrame, time_col: str, tie_cols: Sequence[str] | None = None) -> DataFrame:
     """Ascending by ``time_col`` with NULLs first, ties split by a tie-breaker.
 
-    With ``tie_cols`` the tie-breaker is a hash of those columns, which
-    should tell rows apart. Without them it is the row's position in its
-    input partition, which a retried task reproduces for a file scan.
+    With ``tie_cols`` the tie-breaker is a hash of those columns, which should
+    tell rows apart. Without them each partition is first put in order of its
+    rows' content and the place in it breaks ties: exact copies get different
+    places, and a retried task gives each row the same ones again.
     """
     if tie_cols:
-        tie: Column = F.xxhash64(*[F.col(c) for c in tie_cols])
+        tie = F.xxhash64(*tie_cols)
     else:
-        tie = F.monotonically_increasing_id()
+        df, tie = df.sortWithinPartitions(F.xxhash64(*df.columns)), F.monotonically_increasing_id()
     return df.orderBy(F.col(time_col).asc_nulls_first(), tie.asc())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridepulse.functions.cells import with_geohash
 from ridepulse.functions.timebuckets import epoch_ms_seconds, record_seconds
 from ridepulse.operators import derive
-from ridepulse.operators.matching import match_by_epoch_ms
+from ridepulse.operators.matching import matched_events
 from ridepulse.operators.matching import match_requests_to_drivers as match_pairs
 from ridepulse.operators.metrics import congestion, surge
 from ridepulse.operators.trips import filter_valid_trips
@@ -80,8 +80,11 @@ def match_requests_to_drivers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def matched_surge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surge from the live topics: match requests to recent pings, then count per 10-second bucket and cell."""
-    pairs = match_requests_to_drivers(spark, tables_dir)
-    return surge(pairs, record_seconds("timestamp"), SURGE_SECONDS)
+    time = F.unix_micros("timestamp").alias("t")
+    requests = _requests(spark, tables_dir).select(time, F.col("booking_geohash").alias("geohash"), "booking_id")
+    pings = _pings(spark, tables_dir).select(time, F.col("driver_geohash").alias("geohash"), "driver_id")
+    events = matched_events(requests, pings, MATCH_WITHIN_SECONDS * 1_000_000, per_second=1_000_000)
+    return surge(events, F.col("seconds"), SURGE_SECONDS)
 
 
 def matched_surge_from_trips(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -92,10 +95,14 @@ def matched_surge_from_trips(spark: SparkSession, tables_dir: str, seed: int = D
     their epoch times. Buckets are 10 seconds of the request's time.
     """
     numbered = derive.numbered_trips(tables.typed_trips(spark, tables_dir))
-    requests = derive.booking_requests(numbered, seed)
-    pings = derive.driver_pings(numbered, seed)
-    pairs = match_by_epoch_ms(requests, pings, MATCH_WITHIN_SECONDS * 1000)
-    return surge(pairs, epoch_ms_seconds("booking_time_epoch"), SURGE_SECONDS)
+    requests = derive.booking_requests(numbered, seed).select(
+        F.col("booking_time_epoch").alias("t"), F.col("booking_geohash").alias("geohash"), "booking_id"
+    )
+    pings = derive.driver_pings(numbered, seed).select(
+        F.col("driver_last_ping").alias("t"), F.col("driver_geohash").alias("geohash"), "driver_id"
+    )
+    events = matched_events(requests, pings, MATCH_WITHIN_SECONDS * 1000, per_second=1000)
+    return surge(events, F.col("seconds"), SURGE_SECONDS)
 
 
 # Reference SQL (DuckDB, over the data set's tables as views of the same names).

@@ -24,16 +24,18 @@ def write_json(
     With ``time_col`` the rows are written in ascending time order, NULLs
     first: parts are range-sorted, so reading the files in name order and
     their lines in order never sees the time decrease. ``single_file``
-    writes one file, still in time order (the sorted ranges are concatenated
-    in order by one task). NULL fields are left out of their line.
+    writes one file, sorted by the one task that writes it. NULL fields are
+    left out of their line.
     """
-    out = sort_by_time(df, time_col, tie_cols) if time_col else df
     if single_file:
-        out = out.coalesce(1)
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(F.col(time_col).asc_nulls_first()) if time_col else out
+    else:
+        out = sort_by_time(df, time_col, tie_cols) if time_col else df
     out.write.mode("overwrite").option("compression", "none").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType, time_col: str | None = None) -> DataFrame:
     """Rows of a JSON-lines folder with a fixed schema, in time order when ``time_col`` is given."""
     df = spark.read.schema(schema).json(path)
-    return df.orderBy(F.col(time_col).asc_nulls_first()) if time_col else df
+    return sort_by_time(df, time_col) if time_col else df

@@ -16,7 +16,9 @@ def read_csv(
     """Scan headered CSV with every column as text.
 
     Column names come from the header; no type is inferred and nothing is
-    trimmed; an empty field is NULL. Rows that do not parse are kept with
+    trimmed; an empty field is NULL. A quote inside a quoted field is doubled.
+    Files whose fields hold line breaks need ``options={"multiLine": "true"}``,
+    which reads each file in one task. Rows that do not parse are kept with
     what could be read. ``columns`` selects the columns later steps use, so
     the scan can prune the rest.
     """
@@ -28,6 +30,7 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "false")
+        .option("escape", '"')
     )
     if options:
         reader = reader.options(**options)

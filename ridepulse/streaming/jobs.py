@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridepulse.functions.cells import with_geohash
 from ridepulse.functions.timebuckets import record_seconds
-from ridepulse.operators.metrics import HOUR_MS, congestion, surge
+from ridepulse.operators.metrics import congestion, driving_hours, surge
 from ridepulse.operators.trips import TRIP_COLUMNS, filter_valid_trips
 from ridepulse.operators.weather import hourly_weather
 from ridepulse.sinks.keyed import Target, upsert_table, write_index
@@ -79,16 +79,15 @@ def valid_trip_stream(records: DataFrame, delay: str = LATENESS) -> DataFrame:
 def congestion_windows(records: DataFrame, delay: str = LATENESS, width: int = CONGESTION_SECONDS) -> DataFrame:
     """Streaming congestion report: one final row per record-time bucket and drop-off cell."""
     trips = valid_trip_stream(records, delay)
-    duration_ms = F.try_subtract(F.col("dropoff_epoch"), F.col("pickup_epoch"))
     agg = trips.groupBy(F.window("timestamp", f"{width} seconds").alias("w"), "dropoff_geohash").agg(
         F.sum("trip_distance").alias("total_distance"),
-        F.sum(duration_ms).alias("duration_ms"),
+        driving_hours().alias("total_duration"),
     )
     return agg.select(
         _window_end_ms(F.col("w")).alias("reporting_ts"),
         "dropoff_geohash",
         "total_distance",
-        (F.col("duration_ms") / F.lit(HOUR_MS)).alias("total_duration"),
+        "total_duration",
     )
 
 
