@@ -18,6 +18,9 @@ EDITS = 2
 SHORTEST = 20
 """Characters from which a line can count as a repeat; shorter ones are left alone."""
 
+LETTERS = "aeint"
+"""Letters whose counts tell most unlike lines apart before they are compared."""
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
@@ -81,6 +84,21 @@ def keys(line: Column, whole: Column, edits: int, probe: bool) -> Column:
     return F.array(*found)
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of the ``LETTERS`` occurs, in twelve bits each (4095 at most)."""
+    packed = F.lit(0).cast("long")
+    for letter in LETTERS:
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        packed = F.shiftleft(packed, 12).bitwiseOR(F.least(count, F.lit(4095)).cast("long"))
+    return packed
+
+
+def may_be_near(a: Column, b: Column, edits: int) -> Column:
+    """Whether letter counts allow so few edits: each changes them by two at most."""
+    apart = [F.abs(F.shiftright(a, 12 * k).bitwiseAND(F.lit(4095)) - F.shiftright(b, 12 * k).bitwiseAND(F.lit(4095))) for k in range(len(LETTERS))]
+    return sum(apart[1:], apart[0]) <= 2 * edits
+
+
 def lines_of(documents: DataFrame, key: str) -> DataFrame:
     """``key, number, line`` of every line (numbers from 0)."""
     return documents.select(key, F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -89,11 +107,11 @@ def lines_of(documents: DataFrame, key: str) -> DataFrame:
 def near_pairs(texts: DataFrame, edits: int) -> DataFrame:
     """``a, b``: pairs of different lines, each with its ``place`` and ``line``, at most ``edits`` apart."""
     code, line, length = F.xxhash64("line"), F.col("line"), F.col("length")
-    measured = texts.withColumn("length", F.length("line"))
-    shared = measured.select(code.alias("a"), F.explode(keys(line, length, edits, probe=False)).alias("k")).join(
-        measured.select(code.alias("b"), F.explode(keys(line, length, edits, probe=True)).alias("k")), "k"
-    )
-    pairs = shared.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    measured = texts.withColumns({"length": F.length("line"), "letters": letter_counts(line)})
+    own = measured.select(code.alias("a"), F.col("letters").alias("a_letters"), F.explode(keys(line, length, edits, probe=False)).alias("a_key"))
+    probes = measured.select(code.alias("b"), F.col("letters").alias("b_letters"), F.explode(keys(line, length, edits, probe=True)).alias("b_key"))
+    near = (F.col("a") != F.col("b")) & may_be_near(F.col("a_letters"), F.col("b_letters"), edits)
+    pairs = own.join(probes, (F.col("a_key") == F.col("b_key")) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("code"))
     both = members.join(texts.withColumn("code", code), "code").groupBy("a", "b").agg(F.min(F.struct("place", "line")).alias("a_line"), F.max(F.struct("place", "line")).alias("b_line"))
     distance = edit_distance(F.col("a_line.line"), F.col("b_line.line"), edits)
