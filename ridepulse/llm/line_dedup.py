@@ -18,8 +18,8 @@ EDITS = 2
 SHORTEST = 20
 """Characters from which a line can count as a repeat; shorter ones are left alone."""
 
-LETTERS = "aeint"
-"""Letters whose counts tell most unlike lines apart before they are compared."""
+LETTERS = "abcdefghijklmnopqrstuvwxyz ,.01"
+"""Characters whose counts tell unlike lines apart before they are compared; two bits of a long each."""
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,7 +32,8 @@ def edit_distance(left: Column, right: Column, most: int) -> Column:
 
     Bit vectors hold the differences between neighbours in the 2 x ``most`` + 1
     cells around the diagonal of the distance table; a column of it takes a few
-    bit operations. Both texts need at least ``most`` characters and may differ
+    bit operations. Once no cell of a column can be within ``most``, the rest
+    of the texts is skipped. Both texts need at least ``most`` characters and may differ
     in length by ``most``.
     """
     full = (1 << (2 * most + 1)) - 1
@@ -58,9 +59,13 @@ def edit_distance(left: Column, right: Column, most: int) -> Column:
         change = F.when(last >= 2 * most, 1 - bit(diagonal, F.lit(2 * most))).otherwise(bit(more, last) - bit(less, last))
         return F.struct(less.bitwiseOR(flipped(below.bitwiseOR(more))).alias("up"), below.bitwiseAND(more).alias("down"), (state["edits"] + change).cast("int").alias("edits"))
 
+    def unless_lost(rows: Column, state: Column, x: Column) -> Column:
+        lost = state["edits"] - F.bit_count(state["up"]) > most
+        return F.when(lost, state).otherwise(let(equal(rows, x["letter"], x["at"]), lambda compared: step(state, compared)))
+
     start = F.struct(F.lit(full >> most << most).alias("up"), F.lit(0).alias("down"), F.lit(most).alias("edits"))
-    compared = let(F.split(left, ""), lambda rows: F.transform(F.split(right, ""), lambda letter, at: equal(rows, letter, at)))
-    return F.aggregate(compared, start, step, lambda state: state["edits"])
+    letters = F.transform(F.split(right, ""), lambda letter, at: F.struct(letter.alias("letter"), at.alias("at")))
+    return let(F.split(left, ""), lambda rows: F.aggregate(letters, start, lambda state, x: unless_lost(rows, state, x), lambda state: state["edits"]))
 
 
 def segment(length: Column, number: int, segments: int) -> tuple[Column, Column]:
@@ -85,18 +90,17 @@ def keys(line: Column, whole: Column, edits: int, probe: bool) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each of the ``LETTERS`` occurs, in twelve bits each (4095 at most)."""
+    """How often each of the ``LETTERS`` occurs, modulo four, in a code where one more or less flips one bit."""
     packed = F.lit(0).cast("long")
     for letter in LETTERS:
         count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        packed = F.shiftleft(packed, 12).bitwiseOR(F.least(count, F.lit(4095)).cast("long"))
+        packed = F.shiftleft(packed, 2).bitwiseOR(count.bitwiseXOR(F.shiftright(count, 1)).bitwiseAND(F.lit(3)).cast("long"))
     return packed
 
 
 def may_be_near(a: Column, b: Column, edits: int) -> Column:
-    """Whether letter counts allow so few edits: each changes them by two at most."""
-    apart = [F.abs(F.shiftright(a, 12 * k).bitwiseAND(F.lit(4095)) - F.shiftright(b, 12 * k).bitwiseAND(F.lit(4095))) for k in range(len(LETTERS))]
-    return sum(apart[1:], apart[0]) <= 2 * edits
+    """Whether letter counts allow so few edits: each changes two counts by one at most."""
+    return F.bit_count(a.bitwiseXOR(b)) <= 2 * edits
 
 
 def lines_of(documents: DataFrame, key: str) -> DataFrame:
@@ -104,18 +108,19 @@ def lines_of(documents: DataFrame, key: str) -> DataFrame:
     return documents.select(key, F.posexplode(F.split("text", "\n")).alias("number", "line"))
 
 
-def near_pairs(texts: DataFrame, edits: int) -> DataFrame:
-    """``a, b``: pairs of different lines, each with its ``place`` and ``line``, at most ``edits`` apart."""
-    code, line, length = F.xxhash64("line"), F.col("line"), F.col("length")
-    measured = texts.withColumns({"length": F.length("line"), "letters": letter_counts(line)})
-    own = measured.select(code.alias("a"), F.col("letters").alias("a_letters"), F.explode(keys(line, length, edits, probe=False)).alias("a_key"))
-    probes = measured.select(code.alias("b"), F.col("letters").alias("b_letters"), F.explode(keys(line, length, edits, probe=True)).alias("b_key"))
+def near_lines(kinds: DataFrame, lines: DataFrame, key: str, edits: int) -> DataFrame:
+    """``h1, h2`` of the ``kinds`` of line that are at most ``edits`` away from another kind that comes earlier."""
+    own = kinds.select(F.col("h1").alias("a"), F.col("letters").alias("a_letters"), F.explode("segments").alias("a_key"))
+    probes = kinds.select(F.col("h1").alias("b"), F.col("letters").alias("b_letters"), F.explode("probes").alias("b_key"))
     near = (F.col("a") != F.col("b")) & may_be_near(F.col("a_letters"), F.col("b_letters"), edits)
     pairs = own.join(probes, (F.col("a_key") == F.col("b_key")) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("code"))
-    both = members.join(texts.withColumn("code", code), "code").groupBy("a", "b").agg(F.min(F.struct("place", "line")).alias("a_line"), F.max(F.struct("place", "line")).alias("b_line"))
-    distance = edit_distance(F.col("a_line.line"), F.col("b_line.line"), edits)
-    return both.filter(distance <= edits).select(F.col("a_line").alias("a"), F.col("b_line").alias("b"))
+    members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("h1")).join(kinds.select("h1", "h2", "place"), "h1")
+    placed = members.select("a", "b", "h1", "h2", F.col(f"place.{key}").alias(key), F.col("place.number").alias("number"))
+    read = placed.join(lines.select(key, "number", "line"), [key, "number"])
+    side = F.struct(key, "number", "h1", "h2", "line")
+    both = read.groupBy("a", "b").agg(F.min(side).alias("first"), F.max(side).alias("later"))
+    distance = edit_distance(F.col("first.line"), F.col("later.line"), edits)
+    return both.filter(distance <= edits).select("later.h1", "later.h2").distinct()
 
 
 def repeated_lines(documents: DataFrame, key: str, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
@@ -123,15 +128,19 @@ def repeated_lines(documents: DataFrame, key: str, edits: int = EDITS, shortest:
 
     Lines are ordered by ``key`` and number. A line is a repeat if an earlier
     one is equal or at most ``edits`` away; the first of its kind stays. Lines
-    under ``shortest`` characters never count; NULL text has no lines.
+    under ``shortest`` characters never count; NULL text has no lines. Equal
+    lines are known by 128 bits of hashes, so texts are moved only for pairs
+    that are left to compare.
     """
-    long_lines = lines_of(documents, key).filter(F.length("line") >= max(shortest, 3 * edits + 1))
-    texts = long_lines.groupBy("line").agg(F.min(F.struct(key, "number")).alias("place"), F.count("*").alias("copies"))
-    code = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
-    later = near_pairs(texts.select("line", "place"), edits).select(F.col("b.line").alias("line")).select(*code).distinct()
-    copied = texts.filter("copies > 1").select(*code, "place")
-    known = copied.join(later.withColumn("near", F.lit(True)), ["h1", "h2"], "full_outer")
-    where = long_lines.select(key, "number", *code).join(known, ["h1", "h2"])
+    line, length = F.col("line"), F.length("line")
+    lines = lines_of(documents, key).filter(length >= max(shortest, 3 * edits + 1))
+    coded = lines.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
+    marks = {"letters": letter_counts(line), "segments": keys(line, length, edits, probe=False), "probes": keys(line, length, edits, probe=True)}
+    marked = coded.select("h1", "h2", F.struct(key, "number").alias("place"), *[mark.alias(name) for name, mark in marks.items()])
+    kinds = marked.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), *[F.any_value(name).alias(name) for name in marks]).checkpoint()
+    later = near_lines(kinds, lines, key, edits).withColumn("near", F.lit(True))
+    known = kinds.filter("copies > 1").select("h1", "h2", "place").join(later, ["h1", "h2"], "full_outer")
+    where = coded.select(key, "number", "h1", "h2").join(known, ["h1", "h2"])
     repeats = where.filter(F.col("near") | (F.struct(key, "number") != F.col("place")))
     return repeats.groupBy(key).agg(F.array_sort(F.collect_list("number")).alias("removed"))
 
