@@ -18,7 +18,7 @@ EDITS = 2
 SHORTEST = 20
 """Characters from which a line can count as a repeat; shorter ones are left alone."""
 
-LETTERS = "abcdefghijklmnopqrstuvwxyz ,.01"
+LETTERS = "abcdefghilmnoprstuvwy"
 """Characters whose counts tell unlike lines apart before they are compared; two bits of a long each."""
 
 
@@ -90,17 +90,21 @@ def keys(line: Column, whole: Column, edits: int, probe: bool) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """How often each of the ``LETTERS`` occurs, modulo four, in a code where one more or less flips one bit."""
+    """How often each of the ``LETTERS`` occurs, modulo four."""
     packed = F.lit(0).cast("long")
     for letter in LETTERS:
         count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        packed = F.shiftleft(packed, 2).bitwiseOR(count.bitwiseXOR(F.shiftright(count, 1)).bitwiseAND(F.lit(3)).cast("long"))
+        packed = F.shiftleft(packed, 2).bitwiseOR(count.bitwiseAND(F.lit(3)).cast("long"))
     return packed
 
 
 def may_be_near(a: Column, b: Column, edits: int) -> Column:
-    """Whether letter counts allow so few edits: each changes two counts by one at most."""
-    return F.bit_count(a.bitwiseXOR(b)) <= 2 * edits
+    """Whether letter counts allow so few edits: each changes two counts by one at most.
+
+    In Gray code, counts that are one apart differ in one bit.
+    """
+    apart, low_bits = a.bitwiseXOR(b), int("01" * len(LETTERS), 2)
+    return F.bit_count(apart.bitwiseXOR(F.shiftright(apart, 1).bitwiseAND(F.lit(low_bits)))) <= 2 * edits
 
 
 def lines_of(documents: DataFrame, key: str) -> DataFrame:
