@@ -15,8 +15,10 @@ from ridepulse.functions.cells import with_geohash
 from ridepulse.operators import derive
 from ridepulse.operators.metrics import dataset_counts as count_tables
 from ridepulse.operators.ordering import sort_by_time
-from ridepulse.operators.trips import TRIP_COLUMNS
+from ridepulse.operators.trips import TRIP_COLUMNS, rejected_trips
 from ridepulse.operators.trips import filter_valid_trips as keep_valid_trips
+from ridepulse.operators.trips import normalize_trips as type_trips
+from ridepulse.operators.weather import normalize_weather as type_weather
 from ridepulse.plans import sql_parts as sql
 from ridepulse.plans import tables
 from ridepulse.plans.scratch import run_folder
@@ -51,6 +53,13 @@ def valid_trips_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_valid_trips(tables.typed_trips(spark, tables_dir))
 
 
+def quarantine_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None, tz: str = "UTC") -> DataFrame:
+    """Write the raw trips that the reports ignore, with the reasons, to a new folder, and return them."""
+    out_dir = out_dir or run_folder(spark, "quarantine_trips")
+    rejected_trips(tables.raw_trips(spark, tables_dir), tz).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def trip_pickup_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed raw trips with the geohash cells of both ends."""
     t = tables.typed_trips(spark, tables_dir).select(
@@ -153,11 +162,14 @@ def prepare_datasets(
     tz: str = "UTC",
     seed: int = DEFAULT_SEED,
     single_file: bool = False,
+    trips_csv: str | None = None,
+    weather_csv: str | None = None,
 ) -> DataFrame:
     """Write typed trips, booking requests, driver pings and weather as time-sorted JSON lines.
 
     Folders ``trips``, ``booking-requests``, ``driver-ping`` and ``weather``
-    under ``out_dir`` are replaced, uncompressed, each in ascending order of
+    (from the tables ``trip_csv`` and ``weather_csv``, or from headered CSV
+    files where their paths are given) under ``out_dir`` are replaced, uncompressed, each in ascending order of
     its time column with NULLs first. The typed, copy-numbered trips are
     staged once as Parquet in the shared folder, which cuts the lineage the
     three trip exports share, so a lost executor never sends them back to the
@@ -166,7 +178,7 @@ def prepare_datasets(
     """
     out_dir = (out_dir or run_folder(spark, "prepare_datasets")).rstrip("/")
     staging = run_folder(spark, "prepare_datasets_staging")
-    derive.numbered_trips(tables.typed_trips(spark, tables_dir, tz)).write.mode("overwrite").parquet(staging)
+    derive.numbered_trips(type_trips(tables.raw_trips(spark, tables_dir, trips_csv), tz)).write.mode("overwrite").parquet(staging)
     numbered = spark.read.parquet(staging)
     try:
         trips = sort_by_time(numbered, "pickup_epoch", [*TRIP_COLUMNS, "copy_no"]).select(*TRIP_COLUMNS)
@@ -183,7 +195,7 @@ def prepare_datasets(
         ]
     finally:
         _delete_folder(spark, staging)
-    weather = sort_by_time(tables.typed_weather(spark, tables_dir, tz), "start_epoch").select(*WEATHER_COLUMNS)
+    weather = sort_by_time(type_weather(tables.raw_weather(spark, tables_dir, weather_csv), tz), "start_epoch").select(*WEATHER_COLUMNS)
     counts.append(("weather", _write_counted(weather, "weather", f"{out_dir}/weather", single_file)))
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.operators.trips import TRIP_COLUMNS, normalize_trips
 from ridepulse.operators.weather import normalize_weather
+from ridepulse.sources.csv import read_csv
 from ridepulse.sources.schemas import (
     BOOKING_REQUEST_SCHEMA,
     DRIVER_PING_SCHEMA,
@@ -19,6 +20,7 @@ from ridepulse.sources.schemas import (
     TRIP_CSV_COLUMNS,
     TRIP_SCHEMA,
     WEATHER_CSV_COLUMNS,
+    WEATHER_CSV_HEADER,
     WEATHER_SCHEMA,
 )
 from ridepulse.sources.topics import TopicSource, decode_fields, decode_messages, read_topic
@@ -47,13 +49,21 @@ def topic_source(tables_dir: str, name: str) -> TopicSource:
     return TopicSource.files(table_path(tables_dir, name), topic=name)
 
 
-def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw trip CSV rows, the columns the jobs use."""
+def raw_trips(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Raw trip CSV rows, the columns the jobs use, from the table or from CSV files."""
+    if csv_path:
+        return read_csv(spark, csv_path, TRIP_CSV_COLUMNS)
     return spark.read.parquet(table_path(tables_dir, "trip_csv")).select(*TRIP_CSV_COLUMNS)
 
 
-def raw_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw weather CSV rows, the columns the jobs use."""
+def raw_weather(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Raw weather CSV rows, the columns the jobs use, from the table or from CSV files.
+
+    The files may have the weather service's own column names, and line breaks within fields.
+    """
+    if csv_path:
+        rows = read_csv(spark, csv_path, options={"multiLine": "true"})
+        return rows.withColumnsRenamed(WEATHER_CSV_HEADER).select(*WEATHER_CSV_COLUMNS)
     return spark.read.parquet(table_path(tables_dir, "weather_csv")).select(*WEATHER_CSV_COLUMNS)
 
 

@@ -109,3 +109,11 @@ WEATHER_CSV_COLUMNS = [
     "wind_speed_mph",
     "conditions",
 ]
+
+# Column names in the weather service's files that differ from ours by more than case.
+WEATHER_CSV_HEADER = {
+    "TimeEST": "time_est",
+    "TemperatureF": "temperature_f",
+    "Dew PointF": "dew_point_f",
+    "Wind SpeedMPH": "wind_speed_mph",
+}

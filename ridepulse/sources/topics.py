@@ -82,11 +82,16 @@ def offsets_have_gaps(records: DataFrame) -> bool:
     partition, so only that small result reaches the driver.
     """
     spans = records.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi")
+        F.count_distinct("offset").alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi")
     )
     return spans.filter(F.col("n") != F.col("hi") - F.col("lo") + F.lit(1)).limit(1).count() > 0
 
 
+def fail_on_gaps(records: DataFrame, source: TopicSource) -> None:
+    if offsets_have_gaps(records):
+        raise DataLossError(f"topic {source.topic}: offsets have gaps at {source.path}")
+
+
 def read_topic(
     spark: SparkSession,
     source: TopicSource,
@@ -99,8 +104,8 @@ def read_topic(
 
     Returns ``partition, offset, timestamp, key, value``; values are the raw
     bytes. Kafka reads subscribe from the earliest offset and fail on lost
-    offsets. A batch read of files checks that offsets have no gaps and fails
-    rather than skip records. ``max_per_trigger`` bounds a stream's micro-batch
+    offsets. A read of files checks that offsets have no gaps and fails rather
+    than skip records; a stream checks the files that are there when it starts. ``max_per_trigger`` bounds a stream's micro-batch
     (offsets for Kafka, files for file sources).
     """
     if source.is_kafka:
@@ -117,6 +122,9 @@ def read_topic(
     if source.path is None:
         raise ValueError("a topic source needs either bootstrap_servers or path")
     if streaming:
+        if fail_on_data_loss:
+            stored = spark.read.format(source.file_format).schema(TOPIC_RECORD_SCHEMA).options(**source.options)
+            fail_on_gaps(stored.load(source.path), source)
         reader = spark.readStream.format(source.file_format).schema(TOPIC_RECORD_SCHEMA).options(**source.options)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
@@ -124,8 +132,8 @@ def read_topic(
 
     df = spark.read.format(source.file_format).options(**source.options).load(source.path)
     df = df.select(*RECORD_COLUMNS)
-    if fail_on_data_loss and offsets_have_gaps(df):
-        raise DataLossError(f"topic {source.topic}: offsets have gaps at {source.path}")
+    if fail_on_data_loss:
+        fail_on_gaps(df, source)
     return df
 
 
