@@ -112,17 +112,25 @@ def signatures(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarr
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect what similarity connects among ``sets``: overlaps are counted for sets outside the largest component only."""
+    """Links that connect what similarity connects among ``sets``.
+
+    Overlaps are counted for sets outside the largest component only. Those
+    skipped for it are taken up again if another component outgrows it.
+    """
     sizes = np.array([len(s) for s in sets])
     owner, flat = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
     order = np.argsort(flat, kind="stable")
     owner, flat = owner[order], flat[order]
     label, links = np.arange(len(sets)), []
-    for at in np.argsort(sizes, kind="stable"):
-        values, n = np.unique(label, return_counts=True)
-        if len(values) == 1:
-            break
-        if n.max() > 1 and label[at] == values[n.argmax()]:
+    waiting, skipped = list(np.argsort(sizes, kind="stable")), []
+    while waiting or skipped:
+        largest = np.bincount(label).argmax()
+        if not waiting:
+            waiting, skipped = [at for at in skipped if label[at] != largest], []
+            continue
+        at = waiting.pop(0)
+        if label[at] == largest:
+            skipped.append(at)
             continue
         first, last = np.searchsorted(flat, sets[at], "left"), np.searchsorted(flat, sets[at], "right")
         runs = last - first

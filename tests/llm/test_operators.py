@@ -53,6 +53,13 @@ def test_many_near_copies_are_one_group(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+def test_groups_that_outgrow_each_other_stay_linked(spark):
+    w = [f"w{k}" for k in range(1, 117)]
+    texts = [w[:102], w[:107], w[4:115], [*w[4:115], "new"], w[:115]]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in ngram_join.near_duplicates(table, "doc_id", 3, 90).collect()} == {0}
+
+
 def test_repeated_passages(documents, rows, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SHARD_REGIONS", 2)
     length, data = 60, {key: (t or "").encode() for key, t in rows}
