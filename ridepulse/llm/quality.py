@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 STATISTICS = 18
 FEATURES = 256
+SPAN = 50
+"""Neighbouring words among which variety is measured, so that it does not depend on a text's length."""
 BINS = 512
 """Steps of the raw output in which the isotonic curve is fitted."""
 
@@ -30,10 +32,24 @@ CAPITALS = byte_class("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 CLASSES = np.stack([LETTERS, CAPITALS, byte_class("0123456789"), byte_class(" "), byte_class("\n"), byte_class(".,;:'\"-?!()"), byte_class("|/\\<>{}[]=_"), byte_class("#$%&*@^~+"), np.arange(256) >= 128], axis=1).astype(float)
 
 
+def variety(numbers: np.ndarray) -> float:
+    """Mean share of different words in all runs of ``SPAN`` neighbouring words; a shorter text is one run."""
+    n = len(numbers)
+    span, places = min(SPAN, n), np.arange(n)
+    order = np.argsort(numbers, kind="stable")
+    same = numbers[order[1:]] == numbers[order[:-1]]
+    before = np.full(n, -1)
+    before[order[1:][same]] = order[:-1][same]
+    first_in = np.minimum(places, n - span) - np.maximum(before, places - span)
+    return float(np.maximum(first_in, 0).sum() / max(span * (n - span + 1), 1))
+
+
 def statistics(text: str) -> np.ndarray:
     """Shares of character classes, repetition, and lengths of words and lines of a whole text."""
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     words, size = text.split(), max(len(data), 1)
+    number = {word: k for k, word in enumerate(dict.fromkeys(words))}
+    numbers = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
     shares = np.bincount(data, minlength=256) @ CLASSES / size
     lines = text.count("\n") + 1
     n = max(len(words), 1)
@@ -41,12 +57,12 @@ def statistics(text: str) -> np.ndarray:
         np.log1p(len(data)),
         np.log1p(len(words)),
         len(data) / n if words else 0.0,
-        len(set(words)) / n,
-        len(set(words[:50])) / max(len(words[:50]), 1),
+        len(number) / n,
+        variety(numbers),
         np.log1p(len(data) / lines),
         np.log1p(lines),
         np.count_nonzero(data[1:] == data[:-1]) / size,
-        sum(words[i] == words[i + 1] for i in range(0, len(words) - 1, max(1, len(words) // 64))) / min(n, 64),
+        np.count_nonzero(numbers[1:] == numbers[:-1]) / max(n - 1, 1),
     ]
     return np.concatenate([shares, more])
 

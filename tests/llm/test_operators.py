@@ -139,6 +139,16 @@ def test_quality_tells_prose_from_noise(spark):
     assert len(scores) == 302 and all((s > 0.5) == bool(label) for label, s in scores.values() if label is not None)
 
 
+def test_word_statistics_cover_whole_texts():
+    for n in (1, 2, 30, 50, 51, 127, 128, 400):
+        words = DRAW.choices(WORDS[:40], k=n)
+        runs = [words[k : k + 50] for k in range(max(1, n - 49))]
+        found = quality.statistics(" ".join(words))
+        assert np.isclose(found[13], np.mean([len(set(run)) / len(run) for run in runs]))
+        assert np.isclose(found[17], sum(a == b for a, b in zip(words, words[1:], strict=False)) / max(n - 1, 1))
+    assert np.isfinite(quality.statistics("")).all()
+
+
 def test_gradient_of_the_network():
     rng = np.random.default_rng(0)
     size = 5 * 4 * recurrent_lm.STATE + 3 * recurrent_lm.STATE**2 + 5
