@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm import decontamination, line_dedup, ngram_join, packing, quality, recurrent_lm, resharding, suffix_dedup, top_inner_products
+from ridepulse.plans.scratch import run_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,12 +21,13 @@ def remainder(divisor: int) -> Column:
 
 
 def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Move documents, stored in eight shards by source, to eight shards of near-equal bytes."""
+    """Move whole documents, stored in eight shards by source, to eight shards of near-equal bytes; sizes and checksums are those of the stored result."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = table(spark, tables_dir, "documents").select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    size = (F.octet_length(text) + 1).cast("long")
     by_source = F.pmod(F.xxhash64("source"), F.lit(8))
-    moved = resharding.reshard(rows, "doc_id", F.col("size"), by_source, old_shards=8, shards=8)
-    return moved.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    moved = resharding.reshard(table(spark, tables_dir, "documents"), "doc_id", size, by_source, old_shards=8, shards=8)
+    stored = resharding.rewritten(moved, run_folder(spark, "even-shards"))
+    return stored.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def reshard(rows: DataFrame, key: str, size: Column, old_shard: Column, old_shar
         filled[shard] += int(counts[old, block])
     spark = rows.sparkSession
     layout = spark.createDataFrame(plan, "old_shard int, block int, shard int, first_slot long")
-    order = Window.partitionBy("old_shard", "block").orderBy(key, "size")
+    order = Window.partitionBy("shard", "old_shard", "block").orderBy(key, "size")
     return (
         placed.drop("shard", "slot", "first_slot")
         .join(F.broadcast(layout), ["old_shard", "block"])
@@ -134,3 +134,10 @@ def rewrite_shards(resharded: DataFrame, folder: str) -> list[int]:
     changed = sorted(row.shard for row in moved.distinct().collect())
     resharded.filter(F.col("shard").isin(changed)).write.partitionBy("shard").parquet(folder)
     return changed
+
+
+def rewritten(resharded: DataFrame, folder: str) -> DataFrame:
+    """All rows as they are stored after ``rewrite_shards``: changed shards as read from ``folder``, the others as they were."""
+    changed = rewrite_shards(resharded, folder)
+    written = resharded.sparkSession.read.schema(resharded.schema).parquet(folder)
+    return resharded.filter(~F.col("shard").isin(changed)).unionByName(written)

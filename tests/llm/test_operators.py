@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 import string
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridepulse.llm import decontamination, fixity, line_dedup, ngram_join, packing, quality, recurrent_lm, resharding, suffix_dedup, top_inner_products
+from ridepulse.llm import decontamination, fixity, line_dedup, ngram_join, packing, quality, queries, recurrent_lm, resharding, suffix_dedup, top_inner_products
 
 DRAW = random.Random(2)
 WORDS = ["".join(DRAW.choices(string.ascii_lowercase, k=5)) for _ in range(300)]
@@ -106,6 +108,25 @@ def test_resharding_moves_little():
     assert sizes[place != np.arange(4)[:, None]].sum() <= sizes[0].sum()
 
 
+def test_changed_shards_are_rewritten_whole(spark, scratch):
+    rows = [(k, None if k == 4 else text(5), k % 3, 1 if k == 3 else k % 3, k) for k in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, old_shard int, shard int, slot long")
+    stored = resharding.rewritten(table, f"{scratch}/moved")
+    assert sorted(map(tuple, stored.collect())) == rows
+    assert {name for name in os.listdir(f"{scratch}/moved") if name.startswith("shard=")} == {"shard=0", "shard=1"}
+    still = table.withColumn("shard", F.col("old_shard"))
+    assert sorted(resharding.rewritten(still, f"{scratch}/still").collect()) == sorted(still.collect())
+
+
+def test_even_shards_hold_the_documents(spark, documents, rows, scratch):
+    documents.withColumn("source", F.concat(F.lit("site"), F.col("doc_id") % 3)).write.parquet(f"{scratch}/documents.parquet")
+    found = queries.even_shards(spark, scratch)
+    assert any("/shard=" in path for path in found.inputFiles())
+    assert {r.doc_id: (r.size, r.text_crc32) for r in found.collect()} == {key: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for key, t in rows}
+    places = sorted((r.shard, r.slot) for r in found.collect())
+    assert places == [(shard, slot) for shard in range(8) for slot in range(sum(s == shard for s, _ in places))]
+
+
 def test_fixity(spark):
     left = spark.createDataFrame([(k, f"page {k}") for k in range(300)] + [(None, "loose")], "id long, body string")
     right = left.filter("id is null or id <> 7").withColumn("body", F.when(F.col("id") == 200, None).otherwise(F.col("body")))
