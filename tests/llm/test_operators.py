@@ -184,3 +184,21 @@ def test_gradient_of_the_network():
 
     for at in rng.integers(0, size, 25):
         assert abs((loss(at, 0.02) - loss(at, -0.02)) / 0.04 - slope[at]) < 2e-3
+
+
+def test_language_model_learns_from_every_document(spark, monkeypatch):
+    texts = [(k, f"w{k} " * (k + 1)) for k in range(24)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    read = spark.sparkContext.accumulator(0)
+    train = recurrent_lm.train
+
+    def counted(network, texts):
+        read.add(sum(map(len, texts)))
+        return train(network, texts)
+
+    monkeypatch.setattr(recurrent_lm, "train", counted)
+    words = recurrent_lm.vocabulary(recurrent_lm.word_counts(table), table)
+    assert len(set(words.group)) > recurrent_lm.LEVELS
+    scores = recurrent_lm.score_documents(table, "doc_id", F.lit(True)).collect()
+    assert len(scores) == 24 and all(np.isfinite(r.score) for r in scores)
+    assert read.value == sum(k + 2 for k in range(24))
