@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 EDITS = 2
 SHORTEST = 20
-"""Characters from which a line can count as a repeat; shorter ones are left alone."""
+"""Characters from which a line can repeat one that differs by a few edits; shorter ones repeat equal lines only."""
 
 LETTERS = "abcdefghilmnoprstuvwy"
 """Characters whose counts tell unlike lines apart before they are compared; two bits of a long each."""
@@ -132,15 +132,16 @@ def repeated_lines(documents: DataFrame, key: str, edits: int = EDITS, shortest:
 
     Lines are ordered by ``key`` and number. A line is a repeat if an earlier
     one is equal or at most ``edits`` away; the first of its kind stays. Lines
-    under ``shortest`` characters never count; NULL text has no lines. Equal
+    under ``shortest`` characters repeat equal ones only, and blank lines, which
+    part paragraphs, always stay; NULL text has no lines. Equal
     lines are known by 128 bits of hashes, so texts are moved only for pairs
     that are left to compare.
     """
     line, length = F.col("line"), F.length("line")
-    lines = lines_of(documents, key).filter(length >= max(shortest, 3 * edits + 1))
+    lines, compared = lines_of(documents, key).filter(line.rlike(r"\S")), length >= max(shortest, 3 * edits + 1)
     coded = lines.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
     marks = {"letters": letter_counts(line), "segments": keys(line, length, edits, probe=False), "probes": keys(line, length, edits, probe=True)}
-    marked = coded.select("h1", "h2", F.struct(key, "number").alias("place"), *[mark.alias(name) for name, mark in marks.items()])
+    marked = coded.select("h1", "h2", F.struct(key, "number").alias("place"), *[F.when(compared, mark).alias(name) for name, mark in marks.items()])
     kinds = marked.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), *[F.any_value(name).alias(name) for name in marks]).checkpoint()
     later = near_lines(kinds, lines, key, edits).withColumn("near", F.lit(True))
     known = kinds.filter("copies > 1").select("h1", "h2", "place").join(later, ["h1", "h2"], "full_outer")

@@ -88,8 +88,13 @@ def test_lines_within_two_edits(spark):
     lines = ["a line that says enough", "a line that says enough", "a lime that says enoughs", "a line that says something else", "short", "short"]
     texts = spark.createDataFrame([(1, "\n".join(lines)), (2, "x line that says enough\nshort"), (3, None), (4, "")], "doc_id long, text string")
     found = line_dedup.repeated_lines(texts, "doc_id")
-    assert {r.doc_id: r.removed for r in found.collect()} == {1: [1, 2], 2: [0]}
-    assert {r.doc_id: r.text for r in line_dedup.without_lines(texts, "doc_id", found).collect()} == {1: "\n".join([lines[0], *lines[3:]]), 2: "short", 3: None, 4: ""}
+    assert {r.doc_id: r.removed for r in found.collect()} == {1: [1, 2, 5], 2: [0, 1]}
+    assert {r.doc_id: r.text for r in line_dedup.without_lines(texts, "doc_id", found).collect()} == {1: "\n".join([lines[0], *lines[3:5]]), 2: "", 3: None, 4: ""}
+
+
+def test_short_lines_repeat_equal_ones_only(spark):
+    texts = spark.createDataFrame([(1, "Menu\n\nmenu\n \t\nMenu"), (2, "\nMenu\n \t\nMenus")], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(texts, "doc_id").collect()} == {1: [4], 2: [1]}
 
 
 def test_edit_distance(spark):
