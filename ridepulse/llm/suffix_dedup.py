@@ -5,7 +5,7 @@ alike, so that whatever can match meets in one shard. There a suffix array is
 built by prefix doubling that only re-sorts what is still undecided, common
 prefixes come from Kasai's walk through the text, and strings whose neighbour
 agrees over the whole length are repeats. A very frequent anchor is spread over
-several shards, whose sorted strings are merged by binary search.
+several shards; strings equal across them are found by their 64-bit hashes.
 """
 
 from __future__ import annotations
