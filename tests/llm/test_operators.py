@@ -114,7 +114,7 @@ def test_resharding_moves_little():
 
 
 def test_changed_shards_are_rewritten_whole(spark, scratch):
-    rows = [(k, None if k == 4 else text(5), k % 3, 1 if k == 3 else k % 3, k) for k in range(30)]
+    rows = [(k, None if k == 4 else f"page {k}", k % 3, 1 if k == 3 else k % 3, k) for k in range(30)]
     table = spark.createDataFrame(rows, "doc_id long, text string, old_shard int, shard int, slot long")
     stored = resharding.rewritten(table, f"{scratch}/moved")
     assert sorted(map(tuple, stored.collect())) == rows
