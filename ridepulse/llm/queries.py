@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import decontamination, line_dedup, ngram_join, packing, quality, recurrent_lm, resharding, suffix_dedup, top_inner_products
+from ridepulse.llm import (
+    decontamination,
+    language_id,
+    lexical_search,
+    line_dedup,
+    ngram_join,
+    packing,
+    periodic_runs,
+    quality,
+    recurrent_lm,
+    resharding,
+    suffix_dedup,
+    top_inner_products,
+)
 from ridepulse.plans.scratch import run_folder
 
 
@@ -96,3 +109,34 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = remainder(7) == 2
     scored = recurrent_lm.score_documents(table(spark, tables_dir, "documents"), "doc_id", training=~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def looping_passages(documents: DataFrame) -> DataFrame:
+    """For each of ``documents``, its longest run, checksums of all runs and of the text with every run cut to one period."""
+    found = periodic_runs.collapse_runs(documents, "doc_id")
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r["start"], r["period"])))
+    best = found.withColumn("best", longest)
+    length, start, period = (F.col("best")[name] for name in ("col1", "col4", "col5"))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the texts of four fifths of them."""
+    held_out = remainder(5) == 0
+    found = language_id.identified(table(spark, tables_dir, "documents"), "doc_id", training=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best."""
+    return lexical_search.ranked_documents(table(spark, tables_dir, "documents"), "doc_id", table(spark, tables_dir, "benchmark"), k=10)

@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
 import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridepulse.llm import decontamination, fixity, line_dedup, ngram_join, packing, quality, queries, recurrent_lm, resharding, suffix_dedup, top_inner_products
+from ridepulse.llm import (
+    decontamination,
+    fixity,
+    language_id,
+    lexical_search,
+    line_dedup,
+    ngram_join,
+    packing,
+    periodic_runs,
+    quality,
+    queries,
+    recurrent_lm,
+    resharding,
+    suffix_dedup,
+    top_inner_products,
+)
 
 DRAW = random.Random(2)
 WORDS = ["".join(DRAW.choices(string.ascii_lowercase, k=5)) for _ in range(300)]
@@ -207,3 +225,76 @@ def test_language_model_learns_from_every_document(spark, monkeypatch):
     scores = recurrent_lm.score_documents(table, "doc_id", F.lit(True)).collect()
     assert len(scores) == 24 and all(np.isfinite(r.score) for r in scores)
     assert read.value == sum(k + 2 for k in range(24))
+
+
+def runs_by_comparing_all(words, shortest):
+    found = {}
+    for lag in range(1, len(words) // 2 + 1):
+        same, start = [a == b for a, b in zip(words, words[lag:], strict=False)] + [False], 0
+        for k, equal in enumerate(same):
+            if not equal:
+                if k - start + lag >= max(shortest, 2 * lag):
+                    found.setdefault((start, k - start + lag), lag)
+                start = k + 1
+    return sorted((*place, lag) for place, lag in found.items())
+
+
+def test_periodic_runs_equal_all_comparisons():
+    for _ in range(2000):
+        words = []
+        while len(words) < 60:
+            words += DRAW.choice([DRAW.choices("ab", k=DRAW.randrange(1, 9)), words[-DRAW.randrange(1, 30) :]]) * DRAW.randrange(1, 5)
+        shortest = DRAW.choice([2, 5, 12])
+        assert periodic_runs.periodic_runs(words, shortest) == runs_by_comparing_all(words, shortest)
+
+
+def test_runs_are_cut_to_one_period(spark):
+    loop = "x\ty\x1fz x\ty\x1fz\n" * 6
+    texts = [(1, f"say {loop} end"), (2, None), (3, ""), (4, "no run here"), (4, "no run here"), (5, "same " * 50_000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").withColumn("runs", F.lit("clash"))
+    found = [(r.doc_id, [tuple(x) for x in r.runs], r.collapsed) for r in periodic_runs.collapse_runs(table, "doc_id").collect()]
+    same = (4, [], "no run here")
+    assert sorted(found) == [(1, [(1, 24, 2)], "say x y\x1fz end"), (2, [], ""), (3, [], ""), same, same, (5, [(0, 50_000, 1)], "same")]
+    assert periodic_runs.collapse_runs(table.limit(0), "doc_id").count() == 0
+
+
+def test_languages_of_texts_not_seen_before(small_dir, spark):
+    documents = queries.table(spark, small_dir, "documents")
+    found = queries.predicted_languages(spark, small_dir).filter("held_out").join(documents, "doc_id").filter("length(text) > 100")
+    right = [r.lang == r.lang_pred and 0 < r.score <= 1 for r in found.collect()]
+    assert len(right) > 20 and sum(right) >= 0.95 * len(right)
+
+
+def test_languages_of_odd_texts(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "12 - 34", "de"), (5, "THE DOG!", None), (6, "", None), (7, "und der Hund " * 30_000, None), (7, "und der Hund", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit("clash"))
+    found = language_id.identified(table, "doc_id", F.col("lang").isNotNull()).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in found) == [(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "en"), (6, "und"), (7, "de"), (7, "de")]
+    untrained = language_id.identified(table, "doc_id", F.lit(None).cast("boolean")).collect()
+    assert {(r.lang_pred, r.score) for r in untrained} == {("und", 0.0)}
+
+
+def test_lexical_search_equals_scoring_all(spark, rows, monkeypatch):
+    monkeypatch.setattr(lexical_search, "PART_CELLS", 1)
+    monkeypatch.setattr(lexical_search, "ITEM_BYTES", 300)
+    items = [(k, " ".join(DRAW.choices(WORDS, k=12))) for k in range(20)]
+    items += [(20, "one ONE É ü"), (21, None), (22, ""), (23, "unheard"), (None, WORDS[0]), (1, WORDS[1])]
+    many = rows + [(100 + k, text(DRAW.randrange(1, 80))) for k in range(200)]
+    table = spark.createDataFrame(many, "doc_id long, text string").withColumn("n", F.lit("clash"))
+    terms = {key: Counter(re.findall(r"[0-9a-z\u0080-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))) for key, t in many}
+    length = {key: sum(c.values()) for key, c in terms.items()}
+    n, total, held = sum(map(bool, length.values())), sum(length.values()), Counter(t for c in terms.values() for t in c)
+    asked = {}
+    for key, t in items:
+        asked.setdefault(key, set()).update(re.findall(r"[0-9a-z\u0080-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")))
+    expected = []
+    for key, wanted in asked.items():
+        scores = []
+        for name, c in terms.items():
+            m = 10 + 90 * length[name] * n // total
+            score = sum(math.floor(1000 * math.log((2 * n + 2) / (2 * held[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 8 * m)) for t in wanted & c.keys())
+            scores += [(-score, name)] if score else []
+        expected += [(key, rank, name, -score) for rank, (score, name) in enumerate(sorted(scores)[:10], 1)]
+    found = lexical_search.ranked_documents(table, "doc_id", spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+    assert lexical_search.ranked_documents(table.limit(0), "doc_id", spark.createDataFrame(items, "item_id long, text string")).count() == 0
