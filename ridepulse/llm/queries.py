@@ -115,9 +115,9 @@ def looping_passages(documents: DataFrame) -> DataFrame:
     """For each of ``documents``, its longest run, checksums of all runs and of the text with every run cut to one period."""
     found = periodic_runs.collapse_runs(documents, "doc_id")
     listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
-    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r["start"], r["period"])))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("less"))))
     best = found.withColumn("best", longest)
-    length, start, period = (F.col("best")[name] for name in ("col1", "col4", "col5"))
+    length, start, period = F.col("best.length"), -F.col("best.before"), -F.col("best.less")
     return best.select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),
