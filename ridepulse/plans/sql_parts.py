@@ -32,10 +32,7 @@ def json_field(field: str, sql_type: str) -> str:
             f"WHEN {jt} = 'VARCHAR' AND {text} = '{_NAN_MARK}' THEN CAST('NaN' AS DOUBLE) END"
         )
     else:
-        body = (
-            f"CASE WHEN {jt} = 'VARCHAR' THEN {text} "
-            f"WHEN {jt} IS NOT NULL AND {jt} <> 'NULL' THEN CAST(json_extract(j, {p}) AS VARCHAR) END"
-        )
+        body = f"CASE WHEN {jt} = 'VARCHAR' THEN {text} END"
     return f"CASE WHEN is_obj THEN {body} END AS \"{field}\""
 
 

@@ -16,7 +16,6 @@ from ridepulse.sources.topics import (
     DataLossError,
     TopicSource,
     decode_messages,
-    decode_value,
     offsets_have_gaps,
     read_topic,
 )
@@ -34,7 +33,6 @@ __all__ = [
     "WEATHER_CSV_COLUMNS",
     "WEATHER_SCHEMA",
     "decode_messages",
-    "decode_value",
     "offsets_have_gaps",
     "read_csv",
     "read_topic",

@@ -11,10 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from ridepulse.sources.schemas import TOPIC_RECORD_SCHEMA
 
@@ -137,21 +148,29 @@ def read_topic(
     return df
 
 
-def decode_value(value: Column | str, schema: StructType) -> Column:
-    """Decode one UTF-8 JSON object into a struct of ``schema``.
+END_MARK = "_end"
 
-    Names match case-sensitively and unknown names are ignored; a missing
-    field, or one whose JSON value does not fit its type, is NULL. A value
-    that is not exactly one JSON object (malformed, truncated, empty,
-    ``null``, an array, or an object followed by more text) gives a struct
-    whose fields are all NULL. The value is parsed as the only element of a
-    JSON array, which makes the parser reject anything after the object.
+
+def one_object(text: Column, schema: StructType) -> Column:
+    """JSON text parsed by ``schema``, NULL unless it is exactly one object.
+
+    The text is parsed as the first element of a JSON array that a mark ends.
+    Only one whole object leaves two elements, its own and the mark.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    text = value.cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema, True))
-    single = F.when((F.size(parsed) == 1) & text.rlike(r"\}\s*$"), parsed.getItem(0))
-    return F.struct(*[single.getField(f.name).alias(f.name) for f in schema.fields])
+    marked = StructType([*schema.fields, StructField(END_MARK, IntegerType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":1}}]')), ArrayType(marked, True))
+
+
+def only_object(parsed: Column) -> Column:
+    """What :func:`one_object` parsed, as a struct; NULL if it was not one object."""
+    return F.when((F.size(parsed) == 2) & (parsed[1][END_MARK] == 1), parsed[0])
+
+
+def _may_be_mistyped(text: Column, first: Column, fields: list[StructField]) -> Column:
+    """Whether a parsed field might come from JSON of another kind, as the parser puts numbers in text and ``"NaN"`` in doubles."""
+    quoted_number = [text.contains(word) for word in ('NaN"', 'INF"', 'Infinity"')]
+    unquoted_text = [F.substring(first[f.name], 1, 1).isin(*"-+0123456789tfNI{[") for f in fields if isinstance(f.dataType, StringType)]
+    return reduce(or_, [F.coalesce(doubt, F.lit(False)) for doubt in quoted_number + unquoted_text])
 
 
 def decode_fields(
@@ -159,20 +178,36 @@ def decode_fields(
 ) -> DataFrame:
     """Topic records with their payload decoded into flat columns: ``keep`` plus one column per schema field.
 
-    Decoding rules are those of :func:`decode_value`. The JSON text is parsed
-    once per record, and the fields come out of a generator (``inline_outer``
-    over a one-element array), so filters on payload fields stay above the
-    parse instead of being pushed below it with a second copy of the parse.
+    Each value is read as one UTF-8 JSON object. Names match case-sensitively
+    and unknown names are ignored; a missing field, or one whose JSON value does
+    not fit its type, is NULL: text fills only text fields and numbers only
+    numeric ones. A value that is not exactly one JSON object (malformed,
+    truncated, empty, ``null``, an array, or an object followed by more text)
+    makes every field NULL.
+
+    The JSON text is parsed once per record, and once more for the few whose
+    values leave open whether they were quoted. The fields come out of a
+    generator (``inline_outer`` over a one-element array), so filters on payload
+    fields stay above the parse instead of being pushed below it with a second
+    copy of the parse.
     """
-    text = F.col("value").cast("string")
-    staged = records.select(
-        *keep,
-        F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema, True)).alias("_parsed"),
-        text.rlike(r"\}\s*$").alias("_closed"),
+    text, one = F.col("_text"), F.col("_one")
+    staged = records.select(*keep, F.col("value").cast("string").alias("_text"))
+    staged = staged.select(*keep, "_text", only_object(one_object(text, schema)).alias("_one"))
+    loose = [f for f in schema.fields if isinstance(f.dataType, (StringType, DoubleType))]
+    kinds = only_object(one_object(text, StructType([StructField(f.name, VariantType()) for f in loose])))
+
+    def fitting(kind: Column, field: StructField) -> Column:
+        quoted = F.schema_of_variant(kind[field.name]) == "STRING"
+        return F.when(quoted if isinstance(field.dataType, StringType) else ~quoted, one[field.name])
+
+    # In a lambda, as code for rare records would make the code for all others too large to be compiled well.
+    checked = F.transform(
+        F.array(kinds),
+        lambda kind: F.struct(*[(fitting(kind, f) if f in loose else one[f.name]).alias(f.name) for f in schema.fields]),
     )
-    empty = F.array(F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
-    single = F.when((F.size("_parsed") == 1) & F.col("_closed"), F.col("_parsed")).otherwise(empty)
-    return staged.select(*keep, F.inline_outer(single))
+    plain = F.struct(*[one[f.name].alias(f.name) for f in schema.fields])
+    return staged.select(*keep, F.inline_outer(F.when(_may_be_mistyped(text, one, loose), checked).otherwise(F.array(plain))))
 
 
 def decode_messages(records: DataFrame, schema: StructType) -> DataFrame:

@@ -46,3 +46,31 @@ def test_offset_gaps(spark):
     recs = records(spark, [(1, None), (2, None), (3, None)])
     assert not offsets_have_gaps(recs)
     assert offsets_have_gaps(recs.filter("offset <> 1"))
+
+
+def test_values_of_another_kind_are_null(spark):
+    values = [
+        '{"driver_id":5,"driver_latitude":"NaN","driver_longitude":"Infinity"}',
+        '{"driver_id":"5","driver_latitude":NaN,"driver_longitude":1}',
+        '{"driver_id":true,"driver_last_ping":"7","driver_latitude":"1.5"}',
+        '{"driver_id":{"a":1},"driver_longitude":[1]}',
+        '{"driver_id":"{}","driver_last_ping":7.0}',
+        '{"driver_id":"true","driver_latitude":null,"driver_longitude":2.5}',
+    ]
+    rows = decode_messages(records(spark, list(enumerate(values))), DRIVER_PING_SCHEMA).orderBy("offset").collect()
+    got = [(r.data.driver_id, r.data.driver_last_ping, str(r.data.driver_latitude), r.data.driver_longitude) for r in rows]
+    assert got == [
+        (None, None, "None", None),
+        ("5", None, "nan", 1.0),
+        (None, None, "None", None),
+        (None, None, "None", None),
+        ("{}", None, "None", None),
+        ("true", None, "None", 2.5),
+    ]
+
+
+def test_only_one_whole_object_counts(spark):
+    one = '{"driver_id":"D1"}'
+    values = [f"{one}] [{{}}", f"{one},{one}", f"{one} x", f"{one}]", f"{one},", "[]", "5", "{", f" {one}\n", f"{one}{one}"]
+    rows = decode_messages(records(spark, list(enumerate(values))), DRIVER_PING_SCHEMA).orderBy("offset").collect()
+    assert [r.data.driver_id for r in rows] == [None] * 8 + ["D1", None]
