@@ -70,9 +70,12 @@ def _window_end_ms(window: Column) -> Column:
 
 
 def valid_trip_stream(records: DataFrame, delay: str = LATENESS) -> DataFrame:
-    """Decoded trip records with a lateness bound, valid trips only, tagged with their drop-off cell."""
-    flat = decode_fields(records, TRIP_SCHEMA).select("partition", "offset", "timestamp", *TRIP_COLUMNS)
-    trips = with_lateness(flat, "timestamp", delay)
+    """Decoded trip records with a lateness bound, valid trips only, tagged with their drop-off cell.
+
+    The bound comes from all records, invalid and malformed ones included.
+    """
+    bounded = with_lateness(records, "timestamp", delay)
+    trips = decode_fields(bounded, TRIP_SCHEMA).select("partition", "offset", "timestamp", *TRIP_COLUMNS)
     return with_geohash(filter_valid_trips(trips), "dropoff_latitude", "dropoff_longitude", "dropoff_geohash")
 
 
@@ -129,7 +132,7 @@ def distinct_id_windows(pairs: DataFrame, time_col: str, width: int = SURGE_SECO
 
 def surge_windows(records: DataFrame, delay: str = LATENESS, width: int = SURGE_SECONDS) -> DataFrame:
     """Streaming surge report from the surge topic: one final row per record-time bucket and cell."""
-    pairs = with_lateness(surge_pair_stream(records), "timestamp", delay)
+    pairs = surge_pair_stream(with_lateness(records, "timestamp", delay))
     return distinct_id_windows(pairs, "timestamp", width)
 
 
