@@ -106,6 +106,25 @@ def match_by_epoch_ms(
     return joined.select("booking_time_epoch", F.col("r_cell").alias("geohash"), "booking_id", "driver_id")
 
 
+def with_served(requests: DataFrame, pings: DataFrame, within: int) -> DataFrame:
+    """``requests`` with ``bin`` and ``served``: whether any ping lies in the same cell, 0 to ``within`` before.
+
+    Both hold a whole-number time ``t`` and ``geohash``. Each request meets only
+    the first and last ping per cell and bin of ``within``, so the work follows
+    the number of rows. Requests without a time or a cell are never served.
+    """
+    bin_of = _floor_div(F.col("t"), within)
+    nothing = F.lit(None).cast("long")
+    here = F.struct("bin", F.col("first").alias("from"), nothing.alias("until"))
+    after = F.struct((F.col("bin") + 1).alias("bin"), nothing.alias("from"), F.col("last").alias("until"))
+    placed = pings.filter("t is not null and geohash is not null").withColumn("bin", bin_of)
+    sent = placed.groupBy("geohash", "bin").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    sent = sent.select("geohash", F.inline(F.array(here, after)))
+    sent = sent.groupBy("geohash", "bin").agg(F.min("from").alias("from"), F.max("until").alias("until"))
+    near = F.coalesce((F.col("from") <= F.col("t")) | (F.col("until") >= F.col("t") - within), F.lit(False))
+    return requests.withColumn("bin", bin_of).join(sent, ["geohash", "bin"], "left").withColumn("served", near).drop("from", "until")
+
+
 def matched_events(requests: DataFrame, pings: DataFrame, within: int, per_second: int) -> DataFrame:
     """Requests and pings that have a match, without building the pairs.
 
@@ -118,15 +137,9 @@ def matched_events(requests: DataFrame, pings: DataFrame, within: int, per_secon
     """
     bin_of = _floor_div(F.col("t"), within)
     r, p = (side.filter("t is not null and geohash is not null").withColumn("bin", bin_of) for side in (requests, pings))
-    ends = F.min("t").alias("first"), F.max("t").alias("last")
-    nothing = F.lit(None).cast("long")
-    here = F.struct("bin", F.col("first").alias("from"), nothing.alias("until"))
-    after = F.struct((F.col("bin") + 1).alias("bin"), nothing.alias("from"), F.col("last").alias("until"))
-    sent = p.groupBy("geohash", "bin").agg(*ends).select("geohash", F.inline(F.array(here, after)))
-    sent = sent.groupBy("geohash", "bin").agg(F.min("from").alias("from"), F.max("until").alias("until"))
-    served = r.join(sent, ["geohash", "bin"]).filter("from <= t or until >= t - " + str(within))
+    served = with_served(requests, pings, within).filter("served")
 
-    asked = r.groupBy("geohash", "bin").agg(*ends)
+    asked = r.groupBy("geohash", "bin").agg(F.min("t").alias("first"), F.max("t").alias("last"))
     near = p.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("bin", F.col("bin") + F.col("later"))
     useful = near.join(asked, ["geohash", "bin"]).filter(
         F.when(F.col("later") == 0, F.col("last") >= F.col("t")).otherwise(F.col("first") <= F.col("t") + within)

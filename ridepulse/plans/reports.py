@@ -19,6 +19,7 @@ from ridepulse.operators.trips import filter_valid_trips
 from ridepulse.plans import sql_parts as sql
 from ridepulse.plans import tables
 from ridepulse.plans.records import flattened_surge_pairs
+from ridepulse.plans.scratch import stored_once
 
 CONGESTION_SECONDS = 5
 SURGE_SECONDS = 10
@@ -59,14 +60,14 @@ def surge_by_record_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surge(pairs, record_seconds("timestamp"), SURGE_SECONDS)
 
 
-def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def requests_with_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = tables.decoded_fields(spark, tables_dir, tables.BOOKING_TOPIC)
     return with_geohash(d, "booking_latitude", "booking_longitude", "booking_geohash").select(
         "timestamp", "booking_id", "booking_geohash"
     )
 
 
-def _pings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pings_with_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = tables.decoded_fields(spark, tables_dir, tables.PING_TOPIC)
     return with_geohash(d, "driver_latitude", "driver_longitude", "driver_geohash").select(
         "timestamp", "driver_id", "driver_geohash"
@@ -75,14 +76,15 @@ def _pings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_requests_to_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each booking request paired with every ping in its cell sent 0 to 5 seconds before it."""
-    return match_pairs(_requests(spark, tables_dir), _pings(spark, tables_dir), MATCH_WITHIN_SECONDS)
+    return match_pairs(requests_with_cells(spark, tables_dir), pings_with_cells(spark, tables_dir), MATCH_WITHIN_SECONDS)
 
 
 def matched_surge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surge from the live topics: match requests to recent pings, then count per 10-second bucket and cell."""
     time = F.unix_micros("timestamp").alias("t")
-    requests = _requests(spark, tables_dir).select(time, F.col("booking_geohash").alias("geohash"), "booking_id")
-    pings = _pings(spark, tables_dir).select(time, F.col("driver_geohash").alias("geohash"), "driver_id")
+    requests = requests_with_cells(spark, tables_dir).select(time, F.col("booking_geohash").alias("geohash"), "booking_id")
+    pings = pings_with_cells(spark, tables_dir).select(time, F.col("driver_geohash").alias("geohash"), "driver_id")
+    requests, pings = stored_once(requests, "requests"), stored_once(pings, "pings")
     events = matched_events(requests, pings, MATCH_WITHIN_SECONDS * 1_000_000, per_second=1_000_000)
     return surge(events, F.col("seconds"), SURGE_SECONDS)
 
@@ -101,6 +103,7 @@ def matched_surge_from_trips(spark: SparkSession, tables_dir: str, seed: int = D
     pings = derive.driver_pings(numbered, seed).select(
         F.col("driver_last_ping").alias("t"), F.col("driver_geohash").alias("geohash"), "driver_id"
     )
+    requests, pings = stored_once(requests, "requests"), stored_once(pings, "pings")
     events = matched_events(requests, pings, MATCH_WITHIN_SECONDS * 1000, per_second=1000)
     return surge(events, F.col("seconds"), SURGE_SECONDS)
 

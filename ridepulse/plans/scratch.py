@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoSharedFolderError(RuntimeError):
@@ -29,3 +29,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name``."""
     return f"{shared_root(spark)}/ridepulse/{name}-{uuid.uuid4().hex}"
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a run folder and read back, for results that a job uses more than once."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -36,6 +36,12 @@ def json_field(field: str, sql_type: str) -> str:
     return f"CASE WHEN is_obj THEN {body} END AS \"{field}\""
 
 
+def is_json_object(value: str) -> str:
+    """Whether bytes are one JSON object, with NaN allowed as a number."""
+    raw = f"regexp_replace(decode({value}), ':(\\s*)NaN(\\s*)([,}}])', ':\\1\"{_NAN_MARK}\"\\2\\3', 'g')"
+    return f"(json_valid({raw}) AND json_type(CASE WHEN json_valid({raw}) THEN {raw} END) = 'OBJECT')"
+
+
 def decoded_topic(table: str, fields: list[tuple[str, str]]) -> str:
     """SELECT partition, offset, timestamp and the decoded payload fields of a topic table."""
     cols = ",\n    ".join(json_field(f, t) for f, t in fields)

@@ -50,9 +50,12 @@ def topic_source(tables_dir: str, name: str) -> TopicSource:
 
 
 def raw_trips(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
-    """Raw trip CSV rows, the columns the jobs use, from the table or from CSV files."""
+    """Raw trip CSV rows, the columns the jobs use, from the table or from CSV files.
+
+    Fields may hold line breaks, so each file is read in one task.
+    """
     if csv_path:
-        return read_csv(spark, csv_path, TRIP_CSV_COLUMNS)
+        return read_csv(spark, csv_path, TRIP_CSV_COLUMNS, {"multiLine": "true"})
     return spark.read.parquet(table_path(tables_dir, "trip_csv")).select(*TRIP_CSV_COLUMNS)
 
 

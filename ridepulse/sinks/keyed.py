@@ -88,7 +88,8 @@ def upsert_table(df: DataFrame, target: Target, key_cols: Sequence[str], batch_i
     df.write.format(target.format).options(**opts).mode("overwrite").save()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
@@ -101,7 +102,7 @@ def _stored(spark: SparkSession, target: Target, schema: StructType | None) -> D
     if schema is None:
         return spark.read.format(target.format).load(target.path)
     full = StructType([*schema.fields, StructField(BATCH_COL, LongType(), True)])
-    if not _exists(spark, target.path):
+    if not path_exists(spark, target.path):
         return spark.createDataFrame([], full)
     return spark.read.format(target.format).schema(full).load(target.path)
 

@@ -158,7 +158,8 @@ def one_object(text: Column, schema: StructType) -> Column:
     Only one whole object leaves two elements, its own and the mark.
     """
     marked = StructType([*schema.fields, StructField(END_MARK, IntegerType())])
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":1}}]')), ArrayType(marked, True))
+    whole = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":1}}]'))
+    return F.when(F.is_valid_utf8(text), F.from_json(whole, ArrayType(marked, True), {"allowSingleQuotes": "false"}))
 
 
 def only_object(parsed: Column) -> Column:
@@ -166,6 +167,14 @@ def only_object(parsed: Column) -> Column:
     return F.when((F.size(parsed) == 2) & (parsed[1][END_MARK] == 1), parsed[0])
 
 
+def is_malformed(value: Column) -> Column:
+    """Whether a record's value is anything but one UTF-8 JSON object; ``NaN`` counts as a number, infinities don't."""
+    text = value.cast("string")
+    unquoted = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*"', "")
+    infinite = (text.contains("INF") | text.contains("Infinity")) & unquoted.rlike("INF|Infinity")
+    return only_object(one_object(text, StructType([]))).isNull() | infinite
+
+
 def _may_be_mistyped(text: Column, first: Column, fields: list[StructField]) -> Column:
     """Whether a parsed field might come from JSON of another kind, as the parser puts numbers in text and ``"NaN"`` in doubles."""
     quoted_number = [text.contains(word) for word in ('NaN"', 'INF"', 'Infinity"')]
