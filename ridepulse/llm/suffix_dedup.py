@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from ridepulse.llm.anchors import regions, string_hashes
 
 SHARD_BYTES = 1 << 20
-"""Text in one suffix array: a place takes 20 bits, so that ranks and places are sorted as single numbers."""
+"""Text that is put into one suffix array, unless a single anchor brings more."""
+MOST_BYTES = 1 << 28
+"""Text that a suffix array can hold, as four letters and a place are sorted as one number."""
 SHARD_REGIONS = 1024
 """Different regions of one anchor in a shard; more are spread over shards."""
 TASK_REGIONS = 8 * SHARD_REGIONS
@@ -31,14 +33,17 @@ COVERED = "anchor long, content long, a int, b int"
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Places in the order of their suffixes; at most ``SHARD_BYTES`` of data."""
-    n, bits = len(data), np.uint64(20)
+    """Places in the order of their suffixes; less than ``MOST_BYTES`` of data."""
+    n = len(data)
+    if n >= MOST_BYTES:
+        raise ValueError(f"{n} bytes are too many for one suffix array")
+    bits = np.uint64(n.bit_length())
     padded, key = np.append(data.astype(np.uint64) + np.uint64(1), np.zeros(3, np.uint64)), np.zeros(n, np.uint64)
     for k in range(4):
         key = key << np.uint64(9) | padded[k : k + n]
     places, rank, known = np.arange(n, dtype=np.uint64), np.zeros(n + 1, np.uint64), 4
     order = np.sort(key << bits | places)
-    order, group = (order & np.uint64(SHARD_BYTES - 1)).astype(np.int64), order >> bits
+    order, group = (order & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), order >> bits
     new = np.concatenate([[True], group[1:] != group[:-1]])
     while True:
         start = np.maximum.accumulate(np.where(new, np.arange(n), 0))
@@ -47,7 +52,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         if not len(open_groups):
             return order
         at = order[open_groups]
-        key = rank[at] << np.uint64(21) | rank[np.minimum(at + known, n)]
+        key = rank[at] << bits | rank[np.minimum(at + known, n)]
         again = np.argsort(key)
         order[open_groups], key = at[again], key[again]
         new[open_groups] = np.concatenate([[True], key[1:] != key[:-1]])

@@ -95,6 +95,16 @@ def test_repeated_passages(documents, rows, monkeypatch):
     assert {r.doc_id: bytes(r.kept) for r in left.collect()} == expected
 
 
+def test_suffix_arrays_of_any_size():
+    for data in (b"", b"a", b"ab" * 30, bytes(DRAW.choices(b"ab\xff", k=300))):
+        order = suffix_dedup.suffix_array(np.frombuffer(data, np.uint8))
+        assert order.tolist() == sorted(range(len(data)), key=lambda k: data[k:])
+    twice = DRAW.randbytes(600_000) * 2
+    order = suffix_dedup.suffix_array(np.frombuffer(twice, np.uint8)).tolist()
+    assert all(twice[a : a + 700_000] < twice[b : b + 700_000] or b < a for a, b in zip(order[:2000], order[1:2000], strict=False))
+    assert sorted(order) == list(range(len(twice)))
+
+
 def test_benchmark_passages(spark, documents, rows):
     items = [(1, " ".join(rows[0][1].split()[10:40])), (2, "one"), (3, None), (4, "..."), (5, text(20))]
     found = decontamination.contamination(documents, "doc_id", spark.createDataFrame(items, "item_id long, text string"))
