@@ -27,6 +27,8 @@ MOST_BYTES = 1 << 28
 SHARD_REGIONS = 1024
 """Different regions of one anchor in a shard; more are spread over shards."""
 TASK_REGIONS = 8 * SHARD_REGIONS
+SHARDS_IN_RANGE = 16
+"""Shards of a spread anchor whose strings are matched in one task."""
 
 PLACES = "id long, anchor long, content long, first int, last int"
 COVERED = "anchor long, content long, a int, b int"
@@ -101,6 +103,23 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     return [repeated[a : b - length + 1] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
+def candidates(texts: list[bytes], length: int) -> list[tuple[int, int]]:
+    """For each text, first and last start of the strings whose hash occurs more than once; the first is after the last if there are none."""
+    sizes = np.array([len(t) for t in texts])
+    hashes = string_hashes(np.frombuffer(b"".join(texts), np.uint8), length)
+    first = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(texts)), sizes - length + 1)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
+    order = np.argsort(hashes[first[owner] + place])
+    hashes = hashes[first[owner[order]] + place[order]]
+    same = np.append(hashes[1:] == hashes[:-1], False)
+    again = order[same | np.insert(same[:-1], 0, False)]
+    low, high = np.full(len(texts), np.iinfo(np.int64).max), np.full(len(texts), -1)
+    np.minimum.at(low, owner[again], place[again])
+    np.maximum.at(high, owner[again], place[again])
+    return list(zip(low.tolist(), high.tolist(), strict=True))
+
+
 def runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Spans of bytes that strings at the marked starts cover."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], starts.astype(np.int8), [0]])))
@@ -130,7 +149,10 @@ def cut_regions(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
 
 
 def searched(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Spans of each region that strings repeated in this task cover; anchors stay whole, shards under ``SHARD_BYTES``."""
+    """Spans of each region that strings repeated in this task cover; anchors stay whole, shards under ``SHARD_BYTES``.
+
+    Only the parts of regions whose strings have equal hashes go into a suffix array, which then compares them by bytes.
+    """
     group, found = group.sort_values("anchor", kind="stable"), []
     sizes = group["data"].map(len).to_numpy()
     anchors = group["anchor"].to_numpy()
@@ -143,17 +165,21 @@ def searched(group: pd.DataFrame, length: int) -> pd.DataFrame:
         filled += sizes[a:b].sum()
     for a, b in zip(cuts, [*cuts[1:], len(group)], strict=True):
         part = group.iloc[a:b]
-        for row, starts in zip(part.itertuples(), repeated_starts(part["data"].tolist(), length), strict=True):
-            found += [(row.anchor, row.content, x, y) for x, y in runs(starts, length)]
+        likely = [(row, first, last) for row, (first, last) in zip(part.itertuples(), candidates(part["data"].tolist(), length), strict=True) if first <= last]
+        if likely:
+            texts = [row.data[first : last + length] for row, first, last in likely]
+            for (row, first, _), starts in zip(likely, repeated_starts(texts, length), strict=True):
+                found += [(row.anchor, row.content, first + x, first + y) for x, y in runs(starts, length)]
     return pd.DataFrame(found, columns=["anchor", "content", "a", "b"])
 
 
 def sorted_strings(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """The strings of spread anchors by hash, sorted and cut by binary search into ranges that meet in one task each."""
-    edges = np.arange(1, 64, dtype=np.uint64) << np.uint64(58)
     for batch in batches:
         found = []
         for row in batch.itertuples():
+            ranges = -(-row.shards // SHARDS_IN_RANGE)
+            edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
             hashes = string_hashes(np.frombuffer(row.data, np.uint8), length)
             order = np.argsort(hashes)
             cuts = [0, *np.searchsorted(hashes[order], edges).tolist(), len(order)]
@@ -162,13 +188,17 @@ def sorted_strings(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.
 
 
 def merged(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Strings of one range that occur in more than one place, found by binary search in the merged order."""
+    """Spans of each region that strings of one range cover which occur in more than one place, found in the merged order."""
     hashes = np.frombuffer(b"".join(group["hashes"]), np.uint64)
     together = np.sort(hashes)
     twice = np.searchsorted(together, hashes, "right") - np.searchsorted(together, hashes, "left") > 1
     row = np.repeat(np.arange(len(group)), group["hashes"].map(len) // 8)[twice]
-    start = np.frombuffer(b"".join(group["starts"]), "<i4")[twice]
-    return pd.DataFrame({"anchor": group["anchor"].to_numpy()[row], "content": group["content"].to_numpy()[row], "a": start, "b": start + length})
+    start = np.frombuffer(b"".join(group["starts"]), "<i4")[twice].astype(np.int64)
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
+    apart = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=0) > length))
+    last = np.append(apart[1:], len(row))[: len(apart)] - 1
+    return pd.DataFrame({"anchor": group["anchor"].to_numpy()[row[apart]], "content": group["content"].to_numpy()[row[apart]], "a": start[apart], "b": start[last] + length})
 
 
 def repeated_spans(documents: DataFrame, key: str, length: int) -> DataFrame:
