@@ -16,7 +16,7 @@ draw.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +91,9 @@ def _candidates(
     time_name: str,
     prefix: str,
     keep: Sequence[str],
+    sample: Callable[[DataFrame], DataFrame] = lambda candidates: candidates,
 ) -> DataFrame:
+    """One row per trip and branch that ``sample`` keeps; cells are computed for those alone."""
     lat, lon = f"{prefix}_latitude", f"{prefix}_longitude"
     items = [
         F.struct(
@@ -108,7 +110,7 @@ def _candidates(
         F.col("_c").getField(lat).alias(lat),
         F.col("_c").getField(lon).alias(lon),
     )
-    return with_geohash(exploded, lat, lon, f"{prefix}_geohash")
+    return with_geohash(sample(exploded), lat, lon, f"{prefix}_geohash")
 
 
 def booking_candidates(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -167,15 +169,27 @@ def numbered_trips(trips: DataFrame) -> DataFrame:
 def sampled_booking_candidates(numbered: DataFrame, seed: int) -> DataFrame:
     """Booking candidates of numbered trips, kept when their draw is above 0.6."""
     keep = [*TRIP_COLUMNS, "copy_no"]
-    cands = booking_candidates(numbered, keep=keep)
-    return sample_events(cands, BOOKING_KEEP_THRESHOLD, seed, [F.lit("B"), "branch", *keep])
+    return _candidates(
+        numbered,
+        BOOKING_BRANCHES,
+        "booking_time_epoch",
+        "booking",
+        keep,
+        lambda candidates: sample_events(candidates, BOOKING_KEEP_THRESHOLD, seed, [F.lit("B"), "branch", *keep]),
+    )
 
 
 def sampled_ping_candidates(numbered: DataFrame, seed: int) -> DataFrame:
     """Ping candidates of numbered trips, kept when their draw is above 0.5."""
     keep = [*TRIP_COLUMNS, "copy_no"]
-    cands = ping_candidates(numbered, keep=keep)
-    return sample_events(cands, PING_KEEP_THRESHOLD, seed, [F.lit("D"), "branch", *keep])
+    return _candidates(
+        numbered,
+        PING_BRANCHES,
+        "driver_last_ping",
+        "driver",
+        keep,
+        lambda candidates: sample_events(candidates, PING_KEEP_THRESHOLD, seed, [F.lit("D"), "branch", *keep]),
+    )
 
 
 def booking_requests(numbered: DataFrame, seed: int) -> DataFrame:

@@ -15,7 +15,7 @@ from ridepulse.operators.trips import TRIP_COLUMNS
 from ridepulse.plans import prepared, records, reports, tables
 from ridepulse.plans.records import hourly_weather
 from ridepulse.plans.reports import congestion_by_record_time, surge_by_record_time
-from ridepulse.plans.scratch import run_folder
+from ridepulse.plans.scratch import run_folder, stored_once
 from ridepulse.sinks.json_files import read_json, write_json
 from ridepulse.sinks.keyed import Target, read_latest, upsert_table, write_index
 from ridepulse.sinks.messages import TopicTarget, publish_keyed
@@ -37,7 +37,8 @@ EXPORTED_PING_COLUMNS = [
 
 def _export(spark: SparkSession, df: DataFrame, name: str, time_col: str, single_file: bool) -> DataFrame:
     path = run_folder(spark, name)
-    write_json(df, path, single_file=single_file)
+    # Parts keep the order of a sorted table; one file is merged from them and has to be sorted itself.
+    write_json(df, path, time_col=time_col if single_file else None, single_file=single_file)
     return read_json(spark, path, df.schema, time_col)
 
 
@@ -89,7 +90,7 @@ def index_surge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _upsert_twice(spark: SparkSession, rows: DataFrame, name: str, key: list[str]) -> DataFrame:
     """Upsert all rows as batch 0, then the later half of the first key's range again as batch 1."""
-    target = _file_target(spark, name)
+    target, rows = _file_target(spark, name), stored_once(rows, f"{name}_rows")
     first = key[0]
     upsert_table(rows, target, key, batch_id=0)
     bounds = rows.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).first()

@@ -142,10 +142,10 @@ def dataset_counts(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
 COUNTS_SCHEMA = StructType([StructField("dataset", StringType(), False), StructField("rows", LongType(), False)])
 
 
-def _write_counted(df: DataFrame, name: str, path: str, single_file: bool) -> int:
+def _write_counted(df: DataFrame, name: str, path: str, time_col: str, single_file: bool) -> int:
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_json(observed, path, single_file=single_file)
+    write_json(observed, path, time_col=time_col if single_file else None, single_file=single_file)
     return int(obs.get["rows"])
 
 
@@ -183,20 +183,20 @@ def prepare_datasets(
     try:
         trips = sort_by_time(numbered, "pickup_epoch", [*TRIP_COLUMNS, "copy_no"]).select(*TRIP_COLUMNS)
         counts = [
-            ("trips", _write_counted(trips, "trips", f"{out_dir}/trips", single_file)),
+            ("trips", _write_counted(trips, "trips", f"{out_dir}/trips", "pickup_epoch", single_file)),
             (
                 "booking-requests",
-                _write_counted(sorted_booking_requests(numbered, seed), "bookings", f"{out_dir}/booking-requests", single_file),
+                _write_counted(sorted_booking_requests(numbered, seed), "bookings", f"{out_dir}/booking-requests", "booking_time_epoch", single_file),
             ),
             (
                 "driver-ping",
-                _write_counted(sorted_driver_pings(numbered, seed), "pings", f"{out_dir}/driver-ping", single_file),
+                _write_counted(sorted_driver_pings(numbered, seed), "pings", f"{out_dir}/driver-ping", "driver_last_ping", single_file),
             ),
         ]
     finally:
         _delete_folder(spark, staging)
     weather = sort_by_time(type_weather(tables.raw_weather(spark, tables_dir, weather_csv), tz), "start_epoch").select(*WEATHER_COLUMNS)
-    counts.append(("weather", _write_counted(weather, "weather", f"{out_dir}/weather", single_file)))
+    counts.append(("weather", _write_counted(weather, "weather", f"{out_dir}/weather", "start_epoch", single_file)))
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 

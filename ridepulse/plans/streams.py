@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 from ridepulse.plans import records, reports, tables
 from ridepulse.plans.scratch import run_folder
 from ridepulse.sinks.keyed import Target, read_batches, read_latest, write_batch_rows
+from ridepulse.sinks.messages import TopicTarget, publish_batch
 from ridepulse.sources.topics import TopicSource, read_topic
 from ridepulse.streaming import jobs
 from ridepulse.streaming.batches import with_lateness as lateness_bound
@@ -71,6 +72,7 @@ PAIR_ROW = _schema(
     ("booking_id", StringType()),
     ("driver_id", StringType()),
 )
+MESSAGE_ROW = _schema(("timestamp", TimestampType()), ("key", StringType()), ("value", StringType()))
 WEATHER_OUTPUT = ["start_ts", "end_ts", "condition", "dew_point", "humidity", "temperature", "wind_speed"]
 
 
@@ -167,6 +169,21 @@ def request_driver_match_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return read_batches(spark, pairs, PAIR_ROW).drop("batch_id")
 
 
+def publish_surge_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay requests and pings, publish a surge message for each request and driver nearby, and return all messages."""
+    folder = run_folder(spark, "publish_surge_pairs")
+    topic = TopicTarget("surge", path=f"{folder}/surge")
+    q = jobs.surge_pair_publisher(
+        replay(spark, [tables.topic_source(tables_dir, tables.BOOKING_TOPIC)]),
+        replay(spark, [tables.topic_source(tables_dir, tables.PING_TOPIC)]),
+        [lambda df, batch_id: publish_batch(df, topic, batch_id)],
+        f"{folder}/checkpoint",
+        available_now=True,
+    )
+    finish(q)
+    return read_batches(spark, _store(folder, "surge"), MESSAGE_ROW).drop("batch_id")
+
+
 def congestion_stream_batch_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Congestion summed inside each micro-batch of a trip topic replay: partial rows with their batch id."""
     return run_congestion_stream(spark, [tables.topic_source(tables_dir, tables.TRIP_TOPIC)], scope="batch")
@@ -254,3 +271,9 @@ SELECT start_ts, end_ts, condition, dew_point, humidity, temperature, wind_speed
 FROM ({records.HOURLY_WEATHER_SQL})"""
 
 REQUEST_DRIVER_MATCH_STREAM_SQL = reports.MATCH_REQUESTS_TO_DRIVERS_SQL
+
+PUBLISH_SURGE_PAIRS_SQL = f"""
+SELECT "timestamp", coalesce(booking_id, '') AS key,
+       '{{"BOOKING_GEOHASH":"' || geohash || '"' || coalesce(',"BOOKING_ID":"' || booking_id || '"', '')
+       || coalesce(',"DRIVER_ID":"' || driver_id || '"', '') || '}}' AS value
+FROM ({reports.MATCH_REQUESTS_TO_DRIVERS_SQL})"""

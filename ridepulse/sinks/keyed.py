@@ -118,7 +118,8 @@ def read_latest(
     table.
     """
     if not target.is_files:
-        return spark.read.format(target.format).options(**target.options).option("table", target.name).load()
+        named = {"es.resource" if target.format == INDEX_FORMAT else "table": target.name}
+        return spark.read.format(target.format).options(**named | dict(target.options)).load()
     stored = _stored(spark, target, schema)
     values = [c for c in stored.columns if c not in set(key_cols) and c != BATCH_COL]
     latest = stored.groupBy(*key_cols).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))

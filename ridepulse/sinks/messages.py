@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.sinks.keyed import Target, write_batch_rows
+
 
 @dataclass(frozen=True)
 class TopicTarget:
@@ -32,6 +34,19 @@ def to_keyed_messages(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     return df.select(key.alias("key"), value.alias("value"))
 
 
+def publish_batch(messages: DataFrame, target: TopicTarget, batch_id: int) -> None:
+    """Publish one micro-batch of ``timestamp, key, value``; in files, a retried batch replaces its own messages.
+
+    Kafka stamps messages when they arrive, and keeps what it got, so there a
+    batch that is retried after a failure may repeat messages.
+    """
+    if target.bootstrap_servers:
+        opts = {"kafka.bootstrap.servers": target.bootstrap_servers, "topic": target.topic, **target.options}
+        messages.select("key", "value").write.format("kafka").options(**opts).save()
+        return
+    write_batch_rows(messages, Target(target.topic, target.file_format, target.path, target.options), batch_id)
+
+
 def publish_keyed(df: DataFrame, target: TopicTarget, key_cols: Sequence[str]) -> None:
     """Publish every row of ``df`` to a topic as a keyed JSON message.
 

@@ -283,6 +283,29 @@ def request_driver_match_stream(
     return _start(pairs, sinks, checkpoint, trigger, available_now, "request_driver_match")
 
 
+def surge_messages(pairs: DataFrame) -> DataFrame:
+    """Matched pairs as messages of the surge topic: the request's time, its id as key, and a JSON value without NULL fields."""
+    value = F.struct(
+        F.col("geohash").alias("BOOKING_GEOHASH"), F.col("booking_id").alias("BOOKING_ID"), F.col("driver_id").alias("DRIVER_ID")
+    )
+    return pairs.select("timestamp", F.coalesce("booking_id", F.lit("")).alias("key"), F.to_json(value).alias("value"))
+
+
+def surge_pair_publisher(
+    booking_records: DataFrame,
+    ping_records: DataFrame,
+    sinks: Sequence[BatchSink],
+    checkpoint: str,
+    *,
+    trigger: str = REPORT_TRIGGER,
+    available_now: bool = False,
+    delay: str = LATENESS,
+) -> StreamingQuery:
+    """Start the job that fills the surge topic: a message for each request and driver nearby."""
+    pairs = matched_pair_stream(booking_records, ping_records, MATCH_WITHIN_SECONDS, delay)
+    return _start(surge_messages(pairs), sinks, checkpoint, trigger, available_now, "surge_pairs")
+
+
 def matched_surge_stream(
     booking_records: DataFrame,
     ping_records: DataFrame,
