@@ -129,7 +129,7 @@ def normal_equations(rows: DataFrame, model: QualityModel) -> np.ndarray:
         return pd.DataFrame({"row": [key[0]], "sums": [sum(map(np.frombuffer, parts["sums"])).tobytes()]})
 
     summed = rows.mapInPandas(products, "row int, sums binary").groupBy("row").applyInPandas(added, "row int, sums binary")
-    return np.stack([np.frombuffer(r.sums) for r in sorted(summed.collect(), key=lambda r: r.row)])
+    return np.array([np.frombuffer(r.sums) for r in sorted(summed.collect(), key=lambda r: r.row)])
 
 
 def fit(labelled: DataFrame, calibrate: Column, width: float = 6.0, ridge: float = 1e-3, seed: int = 7) -> QualityModel:

@@ -308,3 +308,28 @@ def test_lexical_search_equals_scoring_all(spark, rows, monkeypatch):
     found = lexical_search.ranked_documents(table, "doc_id", spark.createDataFrame(items, "item_id long, text string"))
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
     assert lexical_search.ranked_documents(table.limit(0), "doc_id", spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
+def test_nothing_to_learn_from(spark):
+    texts = [(1, "some words here"), (2, None), (3, ""), (3, "")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    measured = quality.with_statistics(table, ["doc_id"])
+    for labels in (measured.withColumn("label", F.lit(None).cast("int")), measured.withColumn("label", F.lit(1)).limit(0)):
+        model = quality.fit(labels, calibrate=F.col("doc_id") == 1)
+        assert [r.score for r in quality.scored(measured, model).collect()] == [0.5] * 4
+    scored = recurrent_lm.score_documents(table, "doc_id", training=F.lit(False)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in scored) == [(1, 4, 0, 0), (2, 1, 0, 0), (3, 1, 0, 0), (3, 1, 0, 0)]
+    assert all(np.isfinite([r.score, r.base_score]).all() for r in scored)
+
+
+def test_language_model_counts(spark, rows, documents):
+    learned = {key for key, _ in rows if key % 3}
+    tokens = {key: [*re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for key, t in rows}
+    counts = Counter(word for key in learned for word in tokens[key])
+    n, v = sum(counts.values()), len(counts)
+    found = recurrent_lm.score_documents(documents, "doc_id", training=F.col("doc_id") % 3 != 0).collect()
+    for r in found:
+        words = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), n)
+        assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words), rel_tol=1e-9)
+    assert len(found) == len(rows)
