@@ -333,3 +333,11 @@ def test_language_model_counts(spark, rows, documents):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), n)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words), rel_tol=1e-9)
     assert len(found) == len(rows)
+
+
+def test_most_frequent_words(spark):
+    words = [(f"w{k:03}", DRAW.choice([1, 1, 2, 3, 9, 9, 1000])) for k in range(300)]
+    counts = spark.createDataFrame(words, "word string, c long")
+    for n in (1, 40, 200, 999):
+        assert [tuple(r) for r in recurrent_lm.most_frequent(counts, n)] == sorted(words, key=lambda x: (-x[1], x[0]))[:n]
+    assert recurrent_lm.most_frequent(counts.limit(0), 5) == []
