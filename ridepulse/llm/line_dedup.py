@@ -21,6 +21,9 @@ SHORTEST = 20
 LETTERS = "abcdefghilmnoprstuvwy"
 """Characters whose counts tell unlike lines apart before they are compared; two bits of a long each."""
 
+SLOTS = 1 << 18
+"""Rows, of 64 bits each, in the bitmap of lines whose text is needed."""
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
@@ -112,17 +115,41 @@ def lines_of(documents: DataFrame, key: str) -> DataFrame:
     return documents.select(key, F.posexplode(F.split("text", "\n")).alias("number", "line"))
 
 
+def marked_places(places: DataFrame, key: str) -> DataFrame:
+    """A bitmap of fixed size over the hashes of ``key, number``: at most ``SLOTS`` rows, however many places there are."""
+    slot, bit = place_hash(key)
+    return places.groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+
+
+def place_hash(key: str) -> tuple[Column, Column]:
+    """Slot and bit of a line's place in the bitmap."""
+    place = F.xxhash64(key, "number")
+    return F.pmod(place, F.lit(SLOTS)), F.shiftrightunsigned(place, 58).cast("int")
+
+
+def lines_at(places: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    """``places`` with the text of their lines; most other lines are left out by a bitmap before any text is moved."""
+    slot, bit = place_hash(key)
+    marks = F.broadcast(marked_places(places, key))
+    likely = lines.join(marks, (slot == F.col("slot")) & (F.getbit("bits", bit) == 1)).select(key, "number", "line")
+    return places.join(likely, [key, "number"])
+
+
 def near_lines(kinds: DataFrame, lines: DataFrame, key: str, edits: int) -> DataFrame:
     """``h1, h2`` of the ``kinds`` of line that are at most ``edits`` away from another kind that comes earlier."""
-    own = kinds.select(F.col("h1").alias("a"), F.col("letters").alias("a_letters"), F.explode("segments").alias("a_key"))
-    probes = kinds.select(F.col("h1").alias("b"), F.col("letters").alias("b_letters"), F.explode("probes").alias("b_key"))
-    near = (F.col("a") != F.col("b")) & may_be_near(F.col("a_letters"), F.col("b_letters"), edits)
-    pairs = own.join(probes, (F.col("a_key") == F.col("b_key")) & near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("h1")).join(kinds.select("h1", "h2", "place"), "h1")
-    placed = members.select("a", "b", "h1", "h2", F.col(f"place.{key}").alias(key), F.col("place.number").alias("number"))
-    read = placed.join(lines.select(key, "number", "line"), [key, "number"])
+    own = kinds.select(F.col("h1").alias("a"), F.explode("segments").alias("a_key"))
+    probes = kinds.select(F.col("h1").alias("b"), F.explode("probes").alias("b_key"))
+    met = own.join(probes, (F.col("a_key") == F.col("b_key")) & (F.col("a") != F.col("b")))
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    members = pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct().join(kinds.select("h1", "h2", "place"), "h1")
+    places = members.select("h1", "h2", F.col(f"place.{key}").alias(key), F.col("place.number").alias("number")).checkpoint()
+    read = lines_at(places, lines, key).withColumn("letters", letter_counts(F.col("line"))).checkpoint()
+    for side in "ab":
+        pairs = pairs.join(read.select(F.col("h1").alias(side), F.col("letters").alias(f"{side}_letters")), side)
+    alike = pairs.filter(may_be_near(F.col("a_letters"), F.col("b_letters"), edits)).select("a", "b")
+    texts = alike.select("a", "b", F.explode(F.array("a", "b")).alias("h1")).join(read.drop("letters"), "h1")
     side = F.struct(key, "number", "h1", "h2", "line")
-    both = read.groupBy("a", "b").agg(F.min(side).alias("first"), F.max(side).alias("later"))
+    both = texts.groupBy("a", "b").agg(F.min(side).alias("first"), F.max(side).alias("later"))
     distance = edit_distance(F.col("first.line"), F.col("later.line"), edits)
     return both.filter(distance <= edits).select("later.h1", "later.h2").distinct()
 
@@ -140,7 +167,7 @@ def repeated_lines(documents: DataFrame, key: str, edits: int = EDITS, shortest:
     line, length = F.col("line"), F.length("line")
     lines, compared = lines_of(documents, key).filter(line.rlike(r"\S")), length >= max(shortest, 3 * edits + 1)
     coded = lines.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
-    marks = {"letters": letter_counts(line), "segments": keys(line, length, edits, probe=False), "probes": keys(line, length, edits, probe=True)}
+    marks = {"segments": keys(line, length, edits, probe=False), "probes": keys(line, length, edits, probe=True)}
     marked = coded.select("h1", "h2", F.struct(key, "number").alias("place"), *[F.when(compared, mark).alias(name) for name, mark in marks.items()])
     kinds = marked.groupBy("h1", "h2").agg(F.min("place").alias("place"), F.count("*").alias("copies"), *[F.any_value(name).alias(name) for name in marks]).checkpoint()
     later = near_lines(kinds, lines, key, edits).withColumn("near", F.lit(True))
