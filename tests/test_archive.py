@@ -44,6 +44,14 @@ def test_what_is_malformed(spark):
     assert [found[k] for k in range(len(found))] == [False] * len(good) + [True] * len(bad)
 
 
+def test_long_quoted_text_is_checked_for_infinities(spark):
+    long, escaped = "x" * 1_000_000, '\\"' * 300_000
+    values = [f'{{"a":"Infinity{long}"}}', f'{{"a":"{escaped}INF"}}', f'{{"a":"{long}","b":Infinity}}', f'{{"a":"{escaped}","b":-INF}}']
+    table = spark.createDataFrame([(k, v.encode()) for k, v in enumerate(values)], "k int, value binary")
+    found = {r.k: r.m for r in table.select("k", is_malformed(F.col("value")).alias("m")).collect()}
+    assert [found[k] for k in range(len(found))] == [False, False, True, True]
+
+
 def test_an_archive_grows_by_new_records_only(spark, scratch):
     pair = {"BOOKING_GEOHASH": "g", "BOOKING_ID": "B1", "DRIVER_ID": 7}
     topic = records(spark, [(86_399, pair), (86_399, pair), (86_400, "{bad"), (86_401, pair), (1, "{}")], "surge")
