@@ -52,6 +52,13 @@ def test_long_quoted_text_is_checked_for_infinities(spark):
     assert [found[k] for k in range(len(found))] == [False, False, True, True]
 
 
+def test_health_counts_records_with_long_quoted_text(spark):
+    long = "x" * 500_000
+    values = [f'{{"a":"INF{long}"}}', f'{{"a":"{long}","b":Infinity}}', "{}"]
+    found = health.topic_health(records(spark, [(k, v) for k, v in enumerate(values)], "surge")).collect()
+    assert [(r.records, r.malformed, r.retries, r.late) for r in found] == [(3, 1, 0, 0)]
+
+
 def test_an_archive_grows_by_new_records_only(spark, scratch):
     pair = {"BOOKING_GEOHASH": "g", "BOOKING_ID": "B1", "DRIVER_ID": 7}
     topic = records(spark, [(86_399, pair), (86_399, pair), (86_400, "{bad"), (86_401, pair), (1, "{}")], "surge")
