@@ -30,6 +30,7 @@ from ridepulse.llm import (
     suffix_dedup,
     top_inner_products,
 )
+from ridepulse.llm.marks import likely
 
 DRAW = random.Random(2)
 WORDS = ["".join(DRAW.choices(string.ascii_lowercase, k=5)) for _ in range(300)]
@@ -341,3 +342,12 @@ def test_most_frequent_words(spark):
     for n in (1, 40, 200, 999):
         assert [tuple(r) for r in recurrent_lm.most_frequent(counts, n)] == sorted(words, key=lambda x: (-x[1], x[0]))[:n]
     assert recurrent_lm.most_frequent(counts.limit(0), 5) == []
+
+
+def test_only_rows_that_a_join_may_keep_are_moved(spark):
+    rows = spark.range(20_000).selectExpr("id", "id % 7 as part", "'text' as text")
+    wanted = rows.filter("id % 1000 = 0")
+    left = likely(rows, wanted, ["id", "part"])
+    assert left.columns == rows.columns
+    assert left.join(wanted, ["id", "part"], "left_semi").count() == 20
+    assert left.count() < 40
