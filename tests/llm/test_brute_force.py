@@ -51,6 +51,22 @@ def test_repeated_lines_equal_comparing_all(spark):
     assert {r.doc_id: r.removed for r in found} == expected
 
 
+def test_many_alike_lines_make_no_table_of_pairs(spark):
+    """Lines that share their beginning and end but are not near: their pairs would be counted by the thousands."""
+    start, end = "the market opened early on " * 3, " and closed late in the evening" * 3
+    draw = random.Random(8)
+    middles = ["".join(draw.choices("abcdefghijklmnop", k=24)) for _ in range(150)]
+    rows = [(k, start + middle + end) for k, middle in enumerate([*middles, middles[3] + "x", middles[7][1:], middles[9]])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    line, lines = F.col("line"), line_dedup.lines_of(documents, "doc_id")
+    marks = {name: line_dedup.keys(line, F.length(line), 2, probe=name == "probes") for name in ("segments", "probes")}
+    kinds = lines.select(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), F.struct("doc_id", "number").alias("place"), *[mark.alias(name) for name, mark in marks.items()])
+    near = line_dedup.near_lines(kinds.dropDuplicates(["h1"]), lines, "doc_id", 2)
+    joins = near._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in joins and "Join Inner" not in joins
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(documents, "doc_id").collect()} == {150: [0], 151: [0], 152: [0]}
+
+
 def test_no_lines_at_all(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.repeated_lines(empty, "doc_id").count() == 0
