@@ -30,7 +30,7 @@ from ridepulse.llm import (
     suffix_dedup,
     top_inner_products,
 )
-from ridepulse.llm.marks import likely
+from ridepulse.llm.marks import likely, parted, without
 
 DRAW = random.Random(2)
 WORDS = ["".join(DRAW.choices(string.ascii_lowercase, k=5)) for _ in range(300)]
@@ -351,3 +351,13 @@ def test_only_rows_that_a_join_may_keep_are_moved(spark):
     assert left.columns == rows.columns
     assert left.join(wanted, ["id", "part"], "left_semi").count() == 20
     assert left.count() < 40
+
+
+def test_rows_that_surely_stay_are_not_compared(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) as id", "'text' as text").union(spark.sql("select null, 'text'"))
+    unwanted = spark.range(0, 20_000, 1000).union(spark.sql("select null"))
+    doubtful, others = parted(rows, unwanted.filter("id is not null"), ["id"])
+    assert doubtful.count() < 40 and doubtful.count() + others.count() == 20_001
+    left = without(rows, unwanted, ["id"])
+    assert left.columns == rows.columns
+    assert (left.count(), left.filter("id is null").count(), left.filter("id % 1000 = 0").count()) == (20_001 - 20, 2, 0)
