@@ -198,6 +198,7 @@ def _start(
     available_now: bool,
     name: str,
     transform=None,
+    only_joins: bool = False,
 ) -> StreamingQuery:
     return write_batches(
         stream,
@@ -207,6 +208,8 @@ def _start(
         trigger=trigger,
         available_now=available_now,
         query_name=name,
+        idle_batches=not only_joins,
+        state_on_disk=only_joins,
     )
 
 
@@ -280,7 +283,7 @@ def request_driver_match_stream(
 ) -> StreamingQuery:
     """Start the matching job: request-ping pairs into ``sinks`` as soon as they are found."""
     pairs = matched_pair_stream(booking_records, ping_records, MATCH_WITHIN_SECONDS, delay)
-    return _start(pairs, sinks, checkpoint, trigger, available_now, "request_driver_match")
+    return _start(pairs, sinks, checkpoint, trigger, available_now, "request_driver_match", only_joins=True)
 
 
 def surge_messages(pairs: DataFrame) -> DataFrame:
@@ -303,7 +306,7 @@ def surge_pair_publisher(
 ) -> StreamingQuery:
     """Start the job that fills the surge topic: a message for each request and driver nearby."""
     pairs = matched_pair_stream(booking_records, ping_records, MATCH_WITHIN_SECONDS, delay)
-    return _start(surge_messages(pairs), sinks, checkpoint, trigger, available_now, "surge_pairs")
+    return _start(surge_messages(pairs), sinks, checkpoint, trigger, available_now, "surge_pairs", only_joins=True)
 
 
 def matched_surge_stream(

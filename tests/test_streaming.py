@@ -95,3 +95,25 @@ def test_match_stream_equals_batch(spark, small_dir):
 def test_file_topic_source_reads_single_file(spark, small_dir):
     src = TopicSource.files(f"{small_dir}/surge_topic.parquet")
     assert src.topic == "surge_topic.parquet"
+
+
+def test_join_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    folder = _one_file_per_trigger(spark, os.path.join(scratch, "in"), SPLIT_BUCKET[:1])
+    records = spark.readStream.schema(make_records(spark, []).schema).parquet(folder + "/*")
+
+    def used(name):
+        checkpoint = os.path.join(scratch, name)
+        streams.finish(jobs.request_driver_match_stream(records, records, [lambda df, batch_id: df.count()], checkpoint, available_now=True))
+        with open(os.path.join(checkpoint, "offsets", "0")) as file:
+            return "disk" if "RocksDBStateStoreProvider" in file.read() else "memory"
+
+    assert used("plain") == "disk"
+    assert spark.conf.get(provider, None) is None
+    spark.conf.set(provider, in_memory)
+    try:
+        assert used("own") == "memory"
+        assert spark.conf.get(provider) == in_memory
+    finally:
+        spark.conf.unset(provider)
