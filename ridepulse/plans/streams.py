@@ -224,6 +224,7 @@ def with_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
             [lambda df, batch_id, sink=sink: write_batch_rows(df, sink, batch_id)],
             f"{folder}/checkpoint_{i}",
             available_now=True,
+            idle_batches=False,
         )
         finish(q)
         part = read_batches(spark, sink, schema).drop("batch_id")
