@@ -96,6 +96,24 @@ def test_repeated_passages(documents, rows, monkeypatch):
     assert {r.doc_id: bytes(r.kept) for r in left.collect()} == expected
 
 
+def test_texts_without_repeated_passages_stay_in_place(spark):
+    documents = spark.range(0, 5_000, numPartitions=1).selectExpr("id as doc_id", "'text' as text")
+    spans = spark.createDataFrame([(7, [(1, 3)])], "id long, spans array<struct<a int, b int>>")
+    joins = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in joins}
+    try:
+        for name, value in joins.items():
+            spark.conf.set(name, value)
+        left = suffix_dedup.removal(documents, "doc_id", spans).withColumn("part", F.spark_partition_id())
+        rows = left.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.doc_id: bytes(r.kept) for r in rows} == {k: b"tt" if k == 7 else b"text" for k in range(5_000)}
+    assert max(Counter(r.part for r in rows).values()) > 4_900
+
+
+
 def test_suffix_arrays_of_any_size():
     for data in (b"", b"a", b"ab" * 30, bytes(DRAW.choices(b"ab\xff", k=300))):
         order = suffix_dedup.suffix_array(np.frombuffer(data, np.uint8))
