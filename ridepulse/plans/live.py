@@ -16,6 +16,7 @@ from ridepulse.plans.streams import CONGESTION_ROW, SURGE_ROW, WEATHER_ROW
 from ridepulse.sinks.keyed import Target, read_latest
 from ridepulse.sources.topics import TopicSource, fail_on_gaps, read_topic
 from ridepulse.streaming import jobs
+from ridepulse.streaming.batches import meanwhile
 from ridepulse.streaming.replay import closing_step, trigger_steps
 from ridepulse.streaming.together import run_together
 
@@ -29,6 +30,8 @@ JOBS = {"congestion": jobs.congestion_stream, "surge": jobs.surge_stream, "weath
 INDEXED = ["congestion", "surge"]
 TOPICS = {"congestion": "trips", "surge": "surge"}
 """The topics whose replay gives each report."""
+PART_RECORDS = 500_000
+"""Replayed records for each part in which a report keeps its open buckets."""
 
 DELIVERED = {
     "reporting_ts": "bigint",
@@ -47,18 +50,22 @@ def stores(folder: str, report: str) -> dict[str, Target]:
     return {kind: Target(report, path=f"{folder}/{report}/{kind}") for kind in kinds}
 
 
-def run_reports(spark: SparkSession, sources: Mapping[str, TopicSource], folder: str, *, live: bool = False) -> None:
+def run_reports(spark: SparkSession, sources: Mapping[str, TopicSource], folder: str, *, live: bool = False, parts: int | None = None) -> None:
     """Run reports together, each on its topic, from its own checkpoint in ``folder`` into its stores there.
 
     With ``live`` they run until one fails or is stopped, congestion and surge
     every 30 seconds and weather every 60; otherwise they read what is there and
     end. If one report fails, the others are stopped and its error is raised.
+    Open buckets are kept in ``parts`` parts, or as many as the session's
+    shuffles have. Every micro-batch writes each part anew.
     """
+    split = {"spark.sql.shuffle.partitions": str(parts)} if parts else {}
 
     def start(report: str, source: TopicSource):
         records = read_topic(spark, source, streaming=True, fail_on_data_loss=source.is_kafka)
         sinks = jobs.report_sinks(REPORTS[report][0], **stores(folder, report))
-        return JOBS[report](records, sinks, f"{folder}/{report}/checkpoint", available_now=not live)
+        with meanwhile(spark, split):
+            return JOBS[report](records, sinks, f"{folder}/{report}/checkpoint", available_now=not live)
 
     run_together(spark, [partial(start, report, source) for report, source in sources.items()])
 
@@ -103,10 +110,12 @@ def replay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "replay_reports")
     stored = spark.read.parquet(tables.table_path(tables_dir, "replay_topic"))
-    triggers = [r[0] for r in stored.select("batch_id").distinct().orderBy("batch_id").collect()]
+    sizes = {r.batch_id: r["count"] for r in stored.groupBy("batch_id").count().orderBy("batch_id").collect()}
+    triggers = list(sizes)
+    parts = min(sum(sizes.values()) // PART_RECORDS + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     steps = {report: trigger_steps(spark, stored.filter(F.col("topic") == topic), folder, topic, triggers) for report, topic in TOPICS.items()}
     for step in zip(*steps.values(), strict=True):
-        run_reports(spark, dict(zip(steps, step, strict=True)), folder)
+        run_reports(spark, dict(zip(steps, step, strict=True)), folder, parts=parts)
     return delivered(spark, folder, list(steps), DELIVERED)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
@@ -61,6 +62,15 @@ def test_records_count_until_their_bucket_was_reported(spark, scratch):
     assert reported(spark, steps, f"{scratch}/stopped") == expected
 
 
+def test_open_buckets_of_a_small_replay_are_kept_in_one_part(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(live, "run_folder", lambda spark, name: scratch)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert live.replay_reports(spark, small_dir).count()
+    for report in live.TOPICS:
+        assert [name for name in os.listdir(f"{scratch}/{report}/checkpoint/state/0") if name.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before > "1"
+
+
 def test_one_failing_report_stops_the_others(spark, small_dir, scratch):
     started = []
 
